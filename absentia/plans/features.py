@@ -14,9 +14,11 @@ from ..functions.text import normalize_text
 from ..operators import cleaning, impute
 from ..operators.panel import total_days
 from ..operators.columns import FEATURE_COLUMNS, KEYS, LABEL, TRAINING_COLUMNS
+from ..functions.injuries import DAYS_COLUMNS as DAYS
 from ..session import new_output_dir
 from ..sources.sinks import read_back, write_csv, write_parquet
 from ..sources.tables import RawTables
+from . import sql_fragments as sql
 from .pipeline import FeaturePipeline
 
 
@@ -191,3 +193,74 @@ def unprofiled_players(spark: SparkSession, root: str) -> DataFrame:
 def preview_feature_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first n feature rows by (player_id, season_id)."""
     return FeaturePipeline(spark, root).features.orderBy(*KEYS).limit(n)
+
+
+# -- reference SQL (DuckDB, raw tables as views) used by the tests -------------------
+_PANEL_COLUMNS = "player_id, season_id, " + sql.COUNTERS + ", position_group, height, age"
+_FEATURES = ", ".join(FEATURE_COLUMNS)
+
+SEASON_START_YEARS_SQL = (
+    "WITH labels AS (SELECT season_name FROM player_performances UNION ALL SELECT season_name FROM player_injuries),"
+    " counts AS (SELECT season_name, COUNT(*) AS rows FROM labels GROUP BY season_name),"
+    + sql.season_ctes("s", "counts")
+    + " SELECT season_name, season_id, rows FROM s"
+)
+UNPARSED_SEASONS_SQL = (
+    "WITH"
+    + sql.season_ctes("p", "player_performances", "season_name")
+    + ","
+    + sql.season_ctes("i", "player_injuries", "season_name")
+    + " SELECT source, season_name, COUNT(*) AS rows FROM ("
+    " SELECT 'player_performances' AS source, season_name FROM p WHERE season_id IS NULL"
+    " UNION ALL SELECT 'player_injuries', season_name FROM i WHERE season_id IS NULL) GROUP BY ALL"
+)
+CLASSIFY_INJURY_REASONS_SQL = (
+    "SELECT injury_reason, normalized_reason, "
+    + sql.injury_group("normalized_reason")
+    + " AS injury_group, spells FROM (SELECT injury_reason, "
+    + sql.normalized("injury_reason")
+    + " AS normalized_reason, COUNT(*) AS spells FROM player_injuries GROUP BY injury_reason)"
+)
+CLEAN_INJURY_SPELLS_SQL = sql.feature_sql(
+    "SELECT player_id, season_id, injury_reason, injury_group, from_date, end_date, days_missed FROM spells"
+)
+CLEAN_PERFORMANCES_SQL = sql.feature_sql("SELECT * FROM perf")
+POSITION_GROUP_MAPPING_SQL = (
+    "SELECT position, " + sql.position_group("position") + " AS position_group, COUNT(*) AS players"
+    " FROM player_profiles GROUP BY position"
+)
+CLEAN_PROFILES_SQL = sql.feature_sql("SELECT * FROM profiles")
+PLAYER_SEASON_PANEL_SQL = sql.feature_sql(f"SELECT {_PANEL_COLUMNS} FROM panel")
+INJURY_GROUP_DAYS_SQL = sql.feature_sql("SELECT * FROM group_days")
+INJURY_DAYS_WIDE_SQL = sql.feature_sql("SELECT * FROM wide")
+HEIGHT_MEDIANS_BY_POSITION_SQL = sql.feature_sql("SELECT * FROM height_medians")
+MEDIAN_AGE_FILL_SQL = sql.feature_sql("SELECT * FROM age_median")
+BUILD_FEATURE_TABLE_SQL = sql.feature_sql(f"SELECT {_FEATURES} FROM features")
+BUILD_TRAINING_TABLE_SQL = sql.feature_sql(f"SELECT {', '.join(TRAINING_COLUMNS)} FROM training")
+EXPORT_FEATURE_TABLE_SQL = sql.feature_sql(
+    f"SELECT {_FEATURES}, COALESCE(_next_season = season_id + 1, false) AS has_next_season,"
+    " _next_days AS next_season_days FROM next_rows"
+)
+TEMPORAL_SPLIT_COUNTS_SQL = sql.feature_sql(
+    "SELECT split, COUNT(*) AS rows, COUNT(*) FILTER (WHERE next_season_days > 0) AS positive_rows,"
+    " SUM(next_season_days) AS label_sum, COUNT(DISTINCT season_id) AS seasons FROM training GROUP BY split"
+)
+POSITION_SEASON_NEXT_INJURY_SQL = sql.feature_sql(
+    "SELECT position_group, season_id, COUNT(*) AS players,"
+    " COUNT(*) FILTER (WHERE next_season_days > 0) AS injured_next,"
+    " AVG(next_season_days) FILTER (WHERE next_season_days > 0) AS mean_days_injured"
+    " FROM training GROUP BY position_group, season_id"
+)
+ORPHAN_INJURY_SEASONS_SQL = sql.feature_sql(
+    "SELECT w.season_id, COUNT(*) AS lost_player_seasons, SUM("
+    + " + ".join(f"w.{c}" for c in DAYS)
+    + ") AS lost_days FROM wide w ANTI JOIN panel p ON w.player_id = p.player_id AND w.season_id = p.season_id"
+    " GROUP BY w.season_id"
+)
+UNPROFILED_PLAYERS_SQL = sql.feature_sql(
+    "SELECT reason, COUNT(*) AS rows, COUNT(DISTINCT player_id) AS players FROM ("
+    " SELECT player_id, CASE WHEN NOT has_profile THEN 'no_profile'"
+    " WHEN position_group IS NULL THEN 'unmapped_position' WHEN height IS NULL THEN 'no_height' END AS reason"
+    " FROM filled) WHERE reason IS NOT NULL GROUP BY reason"
+)
+PREVIEW_FEATURE_ROWS_SQL = sql.feature_sql(f"SELECT {_FEATURES} FROM features ORDER BY player_id, season_id LIMIT 5")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_iso_date
-from ..functions.injuries import classify_normalized
-from ..functions.text import normalize_text
+from ..functions.injuries import UNKNOWN_GROUP, classify_injury
 from ..functions.positions import position_group
 from ..functions.seasons import season_start_year
+from ..session import ensure_checkpoint_dir
 from .columns import COUNTERS
 
 FIRST_SEASON = 2000
@@ -19,8 +19,28 @@ LAST_SPELL_DAY = "2025-12-31"
 MAX_SPELL_DAYS = 365.0
 
 
-def with_season_id(df: DataFrame, source: str = "season_name") -> DataFrame:
-    return df.withColumn("season_id", season_start_year(F.col(source)))
+def with_decoded(df: DataFrame, source: str, out: str, parse) -> DataFrame:
+    """Adds ``parse(source)`` as ``out``, computed once per distinct value of ``source``.
+
+    Season labels, date texts and injury reasons repeat across millions of
+    rows while there are far fewer distinct values, so each distinct text is
+    parsed once and the result joined back (a dictionary of decoded values).
+    Spark broadcasts the dictionary when its measured size is small and
+    shuffles it otherwise; a null text matches nothing and reads null.
+
+    The dictionary is checkpointed: otherwise Catalyst would derive filters
+    on the decoded value from the join and push the parsing back onto every
+    row.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    values = df.select(source).distinct().filter(F.col(source).isNotNull())
+    table = values.select(source, parse(F.col(source)).alias(out)).checkpoint(eager=True)
+    return df.join(table, source, "left")
+
+
+def with_season_id(df: DataFrame, source: str = "season_name", out: str = "season_id") -> DataFrame:
+    """Adds the start year of each row's season label."""
+    return with_decoded(df, source, out, season_start_year)
 
 
 def clean_injury_spells(
@@ -37,29 +57,22 @@ def clean_injury_spells(
     season inside the range and a start date inside the day range. Repeated
     rows stay repeated. The day filter is pushed to the scan.
     """
-    spells = injuries.filter(F.col("days_missed") <= F.lit(max_days)).select(
-        "player_id",
-        season_start_year(F.col("season_name")).alias("season_id"),
-        "injury_reason",
-        normalize_text(F.col("injury_reason")).alias("_reason"),
-        parse_iso_date(F.col("from_date")).alias("from_date"),
-        parse_iso_date(F.col("end_date")).alias("end_date"),
-        "days_missed",
-    )
-    kept = spells.filter(
+    valid = injuries.filter(F.col("days_missed") <= F.lit(max_days))
+    valid = with_season_id(valid)
+    valid = with_decoded(valid, "from_date", "_from", parse_iso_date)
+    valid = with_decoded(valid, "end_date", "_end", parse_iso_date)
+    valid = with_decoded(valid, "injury_reason", "_group", classify_injury)
+    kept = valid.filter(
         F.col("season_id").between(first_season, last_season)
-        & F.col("from_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+        & F.col("_from").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
     )
-    # The rules test the normalized text many times; computing it in its own
-    # projection keeps it evaluated once per row (Catalyst does not inline a
-    # costly expression that is referenced more than once).
     return kept.select(
         "player_id",
         "season_id",
         "injury_reason",
-        classify_normalized(F.col("_reason")).alias("injury_group"),
-        "from_date",
-        "end_date",
+        F.coalesce(F.col("_group"), F.lit(UNKNOWN_GROUP)).alias("injury_group"),
+        F.col("_from").alias("from_date"),
+        F.col("_end").alias("end_date"),
         "days_missed",
     )
 
@@ -68,9 +81,10 @@ def clean_performances(
     performances: DataFrame, first_season: int = FIRST_SEASON, last_season: int = LAST_SEASON
 ) -> DataFrame:
     """Appearance rows of the season range where the player took the pitch; null goals read 0."""
-    rows = performances.filter(F.col("nb_on_pitch") > 0).select(
+    played = performances.filter(F.col("nb_on_pitch") > 0)
+    rows = with_season_id(played).select(
         "player_id",
-        season_start_year(F.col("season_name")).alias("season_id"),
+        "season_id",
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) if c == "goals" else F.col(c) for c in COUNTERS],
     )
     return rows.filter(F.col("season_id").between(first_season, last_season))
@@ -78,9 +92,10 @@ def clean_performances(
 
 def clean_profiles(profiles: DataFrame) -> DataFrame:
     """Player dimension: parsed birth date, position group, height with 0 read as missing."""
-    return profiles.select(
+    decoded = with_decoded(profiles, "date_of_birth", "_dob", parse_iso_date)
+    return decoded.select(
         "player_id",
-        parse_iso_date(F.col("date_of_birth")).alias("date_of_birth"),
+        F.col("_dob").alias("date_of_birth"),
         "position",
         position_group(F.col("position")).alias("position_group"),
         F.when(F.col("height") != 0, F.col("height")).alias("height"),

@@ -42,7 +42,8 @@ def unparsed_seasons(spark: SparkSession, root: str, quarantine_dir: str | None
     parts = []
     for source, df in (("player_performances", t.performances), ("player_injuries", t.injuries)):
         path = os.path.join(quarantine_dir, source)
-        write_parquet(df.filter(season_start_year(F.col("season_name")).isNull()), path)
+        labelled = cleaning.with_season_id(df, out="_season_id")
+        write_parquet(labelled.filter(F.col("_season_id").isNull()).select(*df.columns), path)
         parts.append(spark.read.parquet(path).select(F.lit(source).alias("source"), "season_name"))
     rejected = parts[0].unionByName(parts[1])
     return rejected.groupBy("source", "season_name").agg(F.count(F.lit(1)).alias("rows"))

@@ -27,5 +27,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -126,12 +126,21 @@ def load_network(
     if pdf.empty:
         raise ValueError(f"no weights for model version {model_version!r}")
     weights, biases = {}, {}
+    inputs = len(feature_order) or None
     for t in TENSORS:
         w = pdf[pdf["tensor"] == f"{t}.weight"]
         b = pdf[pdf["tensor"] == f"{t}.bias"]
-        mat = np.zeros((int(w["out_idx"].max()) + 1, int(w["in_idx"].max()) + 1))
-        mat[w["out_idx"].astype(int).to_numpy(), w["in_idx"].astype(int).to_numpy()] = w["value"].to_numpy()
-        vec = np.zeros(int(b["out_idx"].max()) + 1)
+        rows = int(max(w["out_idx"].max(), b["out_idx"].max() if len(b) else -1)) + 1
+        cols = int(w["in_idx"].max()) + 1
+        if t == "trunk1" and inputs:
+            cols = max(cols, inputs)
+        elif t != "trunk1":
+            cols = max(cols, weights[TENSORS[min(TENSORS.index(t), 2) - 1]].shape[0])
+        # A weight row without an input index cannot be placed; its entry reads 0.
+        placed = w[w["in_idx"].notna()]
+        mat = np.zeros((rows, cols))
+        mat[placed["out_idx"].astype(int).to_numpy(), placed["in_idx"].astype(int).to_numpy()] = placed["value"].to_numpy()
+        vec = np.zeros(rows)
         vec[b["out_idx"].astype(int).to_numpy()] = b["value"].to_numpy()
         weights[t], biases[t] = mat, vec
     return Network(weights, biases, list(feature_order), reg_weight, model_version or "model")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from absentia.plans import features, profiling
+from absentia.plans import features, monitoring, profiling
 
 from .compare import assert_same
 
@@ -44,6 +44,7 @@ CASES = [
     ("unparsed_dates", profiling.unparsed_dates, profiling.UNPARSED_DATES_SQL),
     ("stage_audit", profiling.stage_audit, profiling.STAGE_AUDIT_SQL),
     ("persistence_baseline_metrics", profiling.persistence_baseline_metrics, profiling.PERSISTENCE_BASELINE_METRICS_SQL),
+    ("injury_recurrence", monitoring.injury_recurrence, monitoring.INJURY_RECURRENCE_SQL),
 ]
 
 

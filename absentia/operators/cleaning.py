@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_iso_date
-from ..functions.injuries import UNKNOWN_GROUP, classify_injury
+from ..functions.injuries import UNKNOWN_GROUP, classify_normalized
 from ..functions.positions import position_group
 from ..functions.seasons import season_start_year
+from ..functions.text import normalize_text
 from ..session import ensure_checkpoint_dir
 from .columns import COUNTERS
 
@@ -19,7 +20,27 @@ LAST_SPELL_DAY = "2025-12-31"
 MAX_SPELL_DAYS = 365.0
 
 
-def with_decoded(df: DataFrame, source: str, out: str, parse) -> DataFrame:
+def decoded_values(df: DataFrame, source: str, out: str, parse, prepare=None) -> DataFrame:
+    """The dictionary ``source -> parse(source)`` over the distinct non-null values of ``source``.
+
+    ``prepare`` (optional) is computed as its own column and handed to
+    ``parse``: a parse that tests one prepared text many times then reads it
+    instead of re-deriving it in every test.
+
+    The dictionary is checkpointed: otherwise Catalyst would derive filters
+    on the decoded value from a join with it and push the parsing back onto
+    every row.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    values = df.select(source).distinct().filter(F.col(source).isNotNull())
+    argument = F.col(source)
+    if prepare is not None:
+        values = values.select(source, prepare(F.col(source)).alias("_prepared"))
+        argument = F.col("_prepared")
+    return values.select(source, parse(argument).alias(out)).checkpoint(eager=True)
+
+
+def with_decoded(df: DataFrame, source: str, out: str, parse, prepare=None) -> DataFrame:
     """Adds ``parse(source)`` as ``out``, computed once per distinct value of ``source``.
 
     Season labels, date texts and injury reasons repeat across millions of
@@ -27,15 +48,20 @@ def with_decoded(df: DataFrame, source: str, out: str, parse) -> DataFrame:
     parsed once and the result joined back (a dictionary of decoded values).
     Spark broadcasts the dictionary when its measured size is small and
     shuffles it otherwise; a null text matches nothing and reads null.
+    """
+    return df.join(decoded_values(df, source, out, parse, prepare), source, "left")
 
-    The dictionary is checkpointed: otherwise Catalyst would derive filters
-    on the decoded value from the join and push the parsing back onto every
-    row.
+
+def with_all_decoded(df: DataFrame, decodings: list[tuple]) -> DataFrame:
+    """Several :func:`with_decoded` at once; every dictionary is read off ``df`` itself.
+
+    Each dictionary's distinct scan reads one column of ``df``, not the result
+    of the joins before it.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    values = df.select(source).distinct().filter(F.col(source).isNotNull())
-    table = values.select(source, parse(F.col(source)).alias(out)).checkpoint(eager=True)
-    return df.join(table, source, "left")
+    tables = [(spec[0], decoded_values(df, *spec)) for spec in decodings]
+    for source, table in tables:
+        df = df.join(table, source, "left")
+    return df
 
 
 def with_season_id(df: DataFrame, source: str = "season_name", out: str = "season_id") -> DataFrame:
@@ -58,10 +84,12 @@ def clean_injury_spells(
     rows stay repeated. The day filter is pushed to the scan.
     """
     valid = injuries.filter(F.col("days_missed") <= F.lit(max_days))
-    valid = with_season_id(valid)
-    valid = with_decoded(valid, "from_date", "_from", parse_iso_date)
-    valid = with_decoded(valid, "end_date", "_end", parse_iso_date)
-    valid = with_decoded(valid, "injury_reason", "_group", classify_injury)
+    valid = with_all_decoded(valid, [
+        ("season_name", "season_id", season_start_year),
+        ("from_date", "_from", parse_iso_date),
+        ("end_date", "_end", parse_iso_date),
+        ("injury_reason", "_group", classify_normalized, normalize_text),
+    ])
     kept = valid.filter(
         F.col("season_id").between(first_season, last_season)
         & F.col("_from").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))

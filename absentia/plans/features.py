@@ -103,7 +103,7 @@ def median_age_fill(spark: SparkSession, root: str) -> DataFrame:
 
 def write_feature_table(features: DataFrame, path: str) -> None:
     """Write the feature table as Parquet with one folder per season, so a season reads alone."""
-    write_parquet(features, path, partition_by=("season_id",))
+    write_parquet(features, path, partition_by=("season_id",), cluster_by=("player_id",))
 
 
 def build_feature_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -116,7 +116,9 @@ def build_feature_table(spark: SparkSession, root: str, output: str | None = Non
 def build_training_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Label feature rows with next-season days, split by season, write one folder per split."""
     output = output or new_output_dir(spark, "training_table")
-    write_parquet(FeaturePipeline(spark, root).training, output, partition_by=("split",))
+    write_parquet(
+        FeaturePipeline(spark, root).training, output, partition_by=("split",), cluster_by=("season_id", "player_id")
+    )
     return read_back(spark, output, TRAINING_COLUMNS)
 
 

@@ -42,6 +42,8 @@ def refresh_feature_table(spark: SparkSession, root: str, table: str) -> DataFra
         remaining = {r["season_id"] for r in new.select("season_id").distinct().collect()}
         if set(seasons) <= remaining:
             rows = new.filter(F.col("season_id").isin(seasons))
+            order = ["season_id", "player_id"]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
             rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "season_id"
             ).parquet(table)

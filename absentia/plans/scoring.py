@@ -56,7 +56,7 @@ def score_feature_table(
     """Score every player-season, attach a risk level, write the predictions keyed by player and season."""
     output = output or new_output_dir(spark, "predictions")
     scored = with_risk(predict_zero_inflated(spark, root, model_version))
-    write_parquet(scored, output, partition_by=("season_id",))
+    write_parquet(scored, output, partition_by=("season_id",), cluster_by=("player_id",))
     return read_back(spark, output, [*KEYS, "predicted_days_missed", "risk_level"])
 
 

@@ -5,8 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "overwrite") -> None:
-    """Write Parquet, optionally one folder per value of the partition columns."""
+def write_parquet(
+    df: DataFrame,
+    path: str,
+    partition_by: tuple[str, ...] = (),
+    mode: str = "overwrite",
+    cluster_by: tuple[str, ...] = (),
+) -> None:
+    """Write Parquet, optionally one folder per value of the partition columns.
+
+    With ``cluster_by``, rows are first range-partitioned on the partition
+    columns followed by ``cluster_by``: each task then holds a contiguous
+    range and writes one or two files, instead of one file per folder value
+    it happens to hold (tasks times values small files). The trailing columns
+    split a heavy folder value over several tasks, and sort the rows in each
+    file so their min/max statistics prune reads on those columns.
+    """
+    if partition_by and cluster_by:
+        order = [*partition_by, *cluster_by]
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -34,11 +34,11 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _offsets(sizes: DataFrame, size_col: str, by: tuple[str, ...]) -> DataFrame:
-    """Rows in earlier partitions of the same group, for each (partition, group)."""
+def _offsets(sizes: DataFrame, size_col: str, by: tuple[str, ...], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows in earlier partitions of the same group, for each (partition, group), plus ``keep`` columns."""
     earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     return sizes.select(
-        "_pid", *by, F.coalesce(F.sum(size_col).over(earlier), F.lit(0)).alias("_offset")
+        "_pid", *by, *keep, F.coalesce(F.sum(size_col).over(earlier), F.lit(0)).alias("_offset")
     )
 
 
@@ -66,7 +66,7 @@ def row_positions(
     # One row per (partition, group): its size and first row id. A row's
     # position inside its partition and group is its id minus that first id.
     sizes = tagged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
-    offsets = _offsets(sizes, "_n", by).join(sizes.select("_pid", *by, "_first"), ["_pid", *by])
+    offsets = _offsets(sizes, "_n", by, keep=("_first",))
     ranked = tagged.join(F.broadcast(offsets), ["_pid", *by])
     position = F.col("_offset") + (F.col("_rid") - F.col("_first")) + 1
     return ranked.withColumn(out, position.cast("bigint")).drop("_rid", "_pid", "_first", "_offset")

@@ -7,6 +7,8 @@
 * ``request_risk_by_week`` - the risk levels returned to scoring requests per
   week they were received, beside the share of each level over the scored
   feature table, to spot drift between served inputs and training data.
+* ``most_injured_players`` - per season, the players who missed the most
+  days through injury (a top-k report).
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from .pipeline import FeaturePipeline
 from .scoring import MODEL_VERSION, predict_zero_inflated, saved_network, with_risk
 
 RECURRENCE_DAYS = 90
+TOP_PLAYERS = 10
 
 
 def distinct_spells(spells: DataFrame) -> DataFrame:
@@ -154,6 +157,27 @@ def request_risk_by_week(spark: SparkSession, root: str, model_version: str = MO
     )
 
 
+def top_per_group(df: DataFrame, by: list[str], order: list, k: int, out: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each ``by`` group in ``order`` (a total order), numbered from 1.
+
+    Spark plans a row-number filter as a partial group limit before the
+    shuffle and a final one after it, so each map task sends at most ``k``
+    rows per group: a group holding most of the table costs no more to rank
+    than any other.
+    """
+    numbered = df.withColumn(out, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return numbered.filter(F.col(out) <= k)
+
+
+def most_injured_players(spark: SparkSession, root: str, k: int = TOP_PLAYERS) -> DataFrame:
+    """Per season, the ``k`` players with the most days missed (ties by player id), from the feature table."""
+    features = FeaturePipeline(spark, root).features.filter(F.col("total_days_missed") > 0)
+    top = top_per_group(
+        features, ["season_id"], [F.col("total_days_missed").desc(), F.col("player_id").asc_nulls_last()], k
+    )
+    return top.select("season_id", "rank", "player_id", "position_group", "age", "total_days_missed")
+
+
 # Reference SQL (DuckDB) for injury_recurrence: the same spells, the next start
 # through LEAD over each player and group.
 INJURY_RECURRENCE_SQL = sql.feature_sql(
@@ -172,3 +196,14 @@ FROM (
 )
 GROUP BY injury_group"""
 )
+
+# Reference SQL (DuckDB) for most_injured_players.
+MOST_INJURED_PLAYERS_SQL = sql.feature_sql(
+    f"""SELECT season_id, rank, player_id, position_group, age, total_days_missed
+FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY season_id
+                               ORDER BY total_days_missed DESC, player_id ASC NULLS LAST) AS rank
+  FROM features WHERE total_days_missed > 0
+)
+WHERE rank <= {TOP_PLAYERS}"""
+)

@@ -1,4 +1,4 @@
-"""Recurrence, risk trend and weekly risk shares against plain-Python versions on built rows."""
+"""Recurrence, risk trend, weekly risk shares and per-group top rows against plain-Python versions on built rows."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from absentia.operators.sequence import with_next
-from absentia.plans.monitoring import level_shares, recurrence_by_group, risk_trend, spell_recurrences
+from absentia.plans.monitoring import level_shares, recurrence_by_group, risk_trend, spell_recurrences, top_per_group
 
 D = dt.date
 
@@ -112,3 +113,23 @@ def test_level_shares(spark):
     assert got == {("w1", "Low"): (3, 0.75), ("w1", "High"): (1, 0.25), ("w2", "Low"): (1, 1.0), (None, "Low"): (2, 1.0)}
     overall = {r.risk_level: r.share for r in level_shares(df, [], "n", "share").collect()}
     assert overall == {"Low": pytest.approx(6 / 7), "High": pytest.approx(1 / 7)}
+
+
+def test_top_per_group_with_hot_group_and_ties(spark):
+    rnd = random.Random(3)
+    # Season 2020 holds most rows; days repeat so ties are broken by player id.
+    rows = [(2020, p, float(rnd.randint(0, 30))) for p in range(2000)]
+    rows += [(2021, p, float(rnd.randint(0, 30))) for p in range(5)]
+    rows += [(2022, 1, None), (2022, 2, 4.0)]
+    df = spark.createDataFrame(rows, "season_id int, player_id bigint, days double").repartition(6)
+    order = [F.col("days").desc(), F.col("player_id").asc()]
+    got = {(r.season_id, r["rank"]): r.player_id for r in top_per_group(df, ["season_id"], order, 10).collect()}
+    want = {}
+    for season in {r[0] for r in rows}:
+        ranked = sorted(
+            (r for r in rows if r[0] == season),
+            key=lambda r: (r[2] is None, -(r[2] or 0.0), r[1]),
+        )
+        for i, r in enumerate(ranked[:10], start=1):
+            want[(season, i)] = r[1]
+    assert got == want

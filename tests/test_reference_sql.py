@@ -45,6 +45,7 @@ CASES = [
     ("stage_audit", profiling.stage_audit, profiling.STAGE_AUDIT_SQL),
     ("persistence_baseline_metrics", profiling.persistence_baseline_metrics, profiling.PERSISTENCE_BASELINE_METRICS_SQL),
     ("injury_recurrence", monitoring.injury_recurrence, monitoring.INJURY_RECURRENCE_SQL),
+    ("most_injured_players", monitoring.most_injured_players, monitoring.MOST_INJURED_PLAYERS_SQL),
 ]
 
 

@@ -135,7 +135,8 @@ def request_risk_by_week(spark: SparkSession, root: str, model_version: str = MO
 
     Weeks start on Monday (UTC). Requests whose payload is not a JSON object
     are not scored and do not count; a request without a receipt time falls in
-    a null week.
+    a null week. A level no request of a week received has no row for that
+    week (its share there is 0).
     """
     net = saved_network(spark, root, model_version)
     served = score_requests(spark, RawTables(spark, root).requests, net).withColumn(

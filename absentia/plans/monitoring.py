@@ -9,6 +9,8 @@
   feature table, to spot drift between served inputs and training data.
 * ``most_injured_players`` - per season, the players who missed the most
   days through injury (a top-k report).
+* ``injury_burden_by_position`` - per position group and season, how many
+  players who took the pitch were injured and the days they missed.
 """
 
 from __future__ import annotations
@@ -179,6 +181,24 @@ def most_injured_players(spark: SparkSession, root: str, k: int = TOP_PLAYERS) -
     return top.select("season_id", "rank", "player_id", "position_group", "age", "total_days_missed")
 
 
+def injury_burden_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Per position group and season: players, injured players, their share, total and mean days missed.
+
+    One grouped aggregation over the feature table (partial sums per task
+    before the shuffle); mean days are over all players of the group, injured
+    or not.
+    """
+    days = F.col("total_days_missed")
+    features = FeaturePipeline(spark, root).features
+    return features.groupBy("position_group", "season_id").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.sum((days > 0).cast("long")).alias("injured_players"),
+        F.avg((days > 0).cast("double")).alias("injured_share"),
+        F.sum(days).alias("days_missed"),
+        F.avg(days).alias("mean_days_missed"),
+    )
+
+
 # Reference SQL (DuckDB) for injury_recurrence: the same spells, the next start
 # through LEAD over each player and group.
 INJURY_RECURRENCE_SQL = sql.feature_sql(
@@ -208,3 +228,12 @@ FROM (
 )
 WHERE rank <= {TOP_PLAYERS}"""
 )
+
+# Reference SQL (DuckDB) for injury_burden_by_position.
+INJURY_BURDEN_BY_POSITION_SQL = sql.feature_sql(
+    """SELECT position_group, season_id, COUNT(*) AS players,
+       SUM((total_days_missed > 0)::BIGINT) AS injured_players,
+       AVG((total_days_missed > 0)::DOUBLE) AS injured_share,
+       SUM(total_days_missed) AS days_missed, AVG(total_days_missed) AS mean_days_missed
+FROM features GROUP BY position_group, season_id"""
+)

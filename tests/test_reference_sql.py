@@ -46,6 +46,7 @@ CASES = [
     ("persistence_baseline_metrics", profiling.persistence_baseline_metrics, profiling.PERSISTENCE_BASELINE_METRICS_SQL),
     ("injury_recurrence", monitoring.injury_recurrence, monitoring.INJURY_RECURRENCE_SQL),
     ("most_injured_players", monitoring.most_injured_players, monitoring.MOST_INJURED_PLAYERS_SQL),
+    ("injury_burden_by_position", monitoring.injury_burden_by_position, monitoring.INJURY_BURDEN_BY_POSITION_SQL),
 ]
 
 

@@ -106,10 +106,7 @@ class Network:
         return rows
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(
-            pd.DataFrame(self.to_rows(), columns=["weight_id", "model_version", "tensor", "out_idx", "in_idx", "value"]),
-            WEIGHT_SCHEMA,
-        )
+        return spark.createDataFrame(self.to_rows(), WEIGHT_SCHEMA)
 
 
 WEIGHT_SCHEMA = "weight_id bigint, model_version string, tensor string, out_idx bigint, in_idx bigint, value double"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -43,31 +44,32 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must be present. Only a local session without it
-    gets a fresh temporary folder (set once, then reused by later calls).
+    gets a fresh temporary folder, one per application.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="absentia-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="absentia-")
+    return _LOCAL_FOLDERS[app]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable: point the context at the shared folder."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    folder = os.path.join(shared_dir(spark), "checkpoints")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(shared_dir(spark), "checkpoints"))
+    return sc.getCheckpointDir()
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
@@ -81,19 +83,15 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (once per application).
 
-    Jobs with Python tasks (Arrow-batched scoring and training) call this; the
-    package is zipped into the shared folder and added with ``addPyFile``.
+    Jobs with Python tasks (Arrow-batched scoring and training) call this. The
+    package is zipped into a folder of the driver's own; ``addPyFile`` sends it
+    to the executors, so the shared folder may be any URI that Spark can reach.
     """
-    import zipfile
-
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = os.path.join(shared_dir(spark), "pyfiles", app)
-    os.makedirs(target_dir, exist_ok=True)
-    archive = os.path.join(target_dir, "absentia.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="absentia-"), "absentia.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
@@ -101,4 +99,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    _SHIPPED.add(sc.applicationId)

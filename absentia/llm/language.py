@@ -78,14 +78,15 @@ def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     return profiles
 
 
-def _predict(profiles: dict[str, list[int]]):
+def _judge(profiles: dict[str, list[int]]):
+    """A function that gives a text's language and score."""
     langs = sorted(profiles)
     grams = np.unique(np.array([g for p in profiles.values() for g in p], np.uint32))
     ranks = np.full((len(grams) + 1, len(langs)), PROFILE, np.int32)
     for k, lang in enumerate(langs):
         ranks[np.searchsorted(grams, np.array(profiles[lang], np.uint32)), k] = np.arange(len(profiles[lang]))
 
-    def one(text: str | None) -> tuple[str, float]:
+    def judge(text: str | None) -> tuple[str, float]:
         own = ranked_grams(text)[0][:PROFILE] if text else ()
         if not len(own) or not langs:
             return UNKNOWN, 0.0
@@ -98,15 +99,7 @@ def _predict(profiles: dict[str, list[int]]):
         other = rest.min() if len(rest) else PROFILE * len(own)
         return langs[best], float(1 - apart[best] / other) if other else 0.0
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [one(t.as_py()) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
-                ["doc_id", "lang_pred", "score"],
-            )
-
-    return run
+    return judge
 
 
 def identify_language(docs: DataFrame, profiles: dict[str, list[int]], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -121,7 +114,29 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], id_col: s
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(_predict(profiles), f"doc_id {kind}, lang_pred string, score double")
+    judge = _judge(profiles)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [judge(t.as_py()) for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
+                ["doc_id", "lang_pred", "score"],
+            )
+
+    return rows.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+
+
+def with_known_language(docs: DataFrame, profiles: dict[str, list[int]], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text has a language (is not ``und``)."""
+    ship_package(docs.sparkSession)
+    judge, at = _judge(profiles), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([judge(t.as_py())[0] != UNKNOWN for t in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_languages(spark, sf_dir: str) -> DataFrame:

@@ -340,6 +340,16 @@ def near_duplicates(
     )
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that stay: one document of each group of near-duplicates, the one with the smallest id.
+
+    Rows that are equal in id and text are one document. Documents without
+    words have no near-duplicates and stay.
+    """
+    lost = near_duplicates(docs, id_col, text_col, **options).filter("not kept").select(F.col("doc_id").alias(id_col)).distinct()
+    return docs.join(lost, id_col, "left_anti").dropDuplicates([id_col, text_col])
+
+
 def near_duplicate_documents(spark, sf_dir: str) -> DataFrame:
     """Near-duplicates of the documents table: three-word shingles, similarity of 0.85 or more."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), width=3, percent=85)

@@ -183,11 +183,9 @@ def _answer(table: pa.Table) -> pa.Table:
     if not len(table) or table["shard"][0].as_py() < 0:
         return table.select(["batch", "places", "rows"])
     lists = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["hashes"]]
-    kinds, times = np.unique(np.concatenate(lists), return_counts=True)
-    kinds = kinds[times > 1]
-    places = []
-    for hashes, at in zip(lists, table["places"]):
-        places.append(_pack(_unpack(at)[np.isin(hashes, kinds)]))
+    _, kind, times = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    elsewhere = np.split(times[kind] > 1, np.cumsum([len(x) for x in lists])[:-1])
+    places = [_pack(_unpack(at)[found]) for at, found in zip(table["places"], elsewhere)]
     return pa.table({"batch": table["batch"], "places": pa.array(places, pa.binary()), "rows": pa.nulls(len(table), pa.binary())})
 
 

@@ -228,6 +228,22 @@ def _cells(mixed: DataFrame) -> DataFrame:
     return rows.select("doc_id", "root", F.explode(F.concat(across, among)).alias("cell"))
 
 
+def _with_roots(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs a, b with the group that each of them is in so far (itself if none)."""
+    for name in ("a", "b"):
+        root = groups.select(F.col("id").alias(name), F.col("root").alias(f"{name}_root"))
+        pairs = pairs.join(root, name, "left").withColumn(f"{name}_root", F.coalesce(f"{name}_root", name))
+    return pairs
+
+
+def _merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after further links between their members."""
+    if links.isEmpty():
+        return groups
+    bridges = _with_roots(links, groups).select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
+    return connected_groups(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).union(bridges))
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -288,16 +304,19 @@ def near_duplicates(
         .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
         .select("a", "b", "left_signature", "right_signature")
         .mapInArrow(_prune(steps), "a bigint, b bigint")
-    )
-    text_of = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
-    links = (
-        likely.join(text_of("a"), "a")
-        .join(text_of("b"), "b")
-        .select("a", "b", "a_text", "b_text")
-        .mapInArrow(_verify(width, percent), "a bigint, b bigint")
         .checkpoint()
     )
-    groups = connected_groups(links)
+    text_of = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(text_of("a"), "a").join(text_of("b"), "b").select("a", "b", "a_text", "b_text")
+        return both.mapInArrow(_verify(width, percent), "a bigint, b bigint").checkpoint()
+
+    # One link for each document settles most groups. After that, texts travel only for
+    # pairs that still lie in two groups, not for every pair within a large one.
+    groups = connected_groups(verified(likely.groupBy("a").agg(F.min("b").alias("b"))))
+    apart = _with_roots(likely, groups).filter("a_root <> b_root").select("a", "b")
+    groups = _merge_groups(groups, verified(apart))
 
     # Bands of two members are settled; larger ones may hide links between groups.
     placed = (
@@ -323,11 +342,7 @@ def near_duplicates(
         .applyInArrow(_join_groups(steps, width, percent), "a bigint, b bigint")
         .checkpoint()
     )
-    if not more.isEmpty():
-        roots = lambda name: groups.select(F.col("id").alias(name), F.col("root").alias(f"{name}_root"))
-        bridges = more.join(roots("a"), "a", "left").join(roots("b"), "b", "left")
-        bridges = bridges.select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b"))
-        groups = connected_groups(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).union(bridges))
+    groups = _merge_groups(groups, more)
 
     answer = classes.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         *equal, F.coalesce("root", "first_id").alias("component")

@@ -1,16 +1,20 @@
-"""Cleaning of the three raw tables: season keys, parsed dates, groups and filters."""
+"""Cleaning of the three raw tables: season keys, parsed dates, groups and filters.
+
+Labels, dates and injury reasons are parsed where the rows are read, as plain
+column expressions, so cleaning a raw table needs no shuffle and no job of its
+own.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_iso_date
-from ..functions.injuries import UNKNOWN_GROUP, classify_normalized
+from ..functions.injuries import classify_normalized
 from ..functions.positions import position_group
 from ..functions.seasons import season_start_year
 from ..functions.text import normalize_text
-from ..session import ensure_checkpoint_dir
 from .columns import COUNTERS
 
 FIRST_SEASON = 2000
@@ -20,53 +24,18 @@ LAST_SPELL_DAY = "2025-12-31"
 MAX_SPELL_DAYS = 365.0
 
 
-def decoded_values(df: DataFrame, source: str, out: str, parse, prepare=None) -> DataFrame:
-    """The dictionary ``source -> parse(source)`` over the distinct non-null values of ``source``.
-
-    ``prepare`` (optional) is computed as its own column and handed to
-    ``parse``: a parse that tests one prepared text many times then reads it
-    instead of re-deriving it in every test.
-
-    The dictionary is checkpointed: otherwise Catalyst would derive filters
-    on the decoded value from a join with it and push the parsing back onto
-    every row.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    values = df.select(source).distinct().filter(F.col(source).isNotNull())
-    argument = F.col(source)
-    if prepare is not None:
-        values = values.select(source, prepare(F.col(source)).alias("_prepared"))
-        argument = F.col("_prepared")
-    return values.select(source, parse(argument).alias(out)).checkpoint(eager=True)
-
-
-def with_decoded(df: DataFrame, source: str, out: str, parse, prepare=None) -> DataFrame:
-    """Adds ``parse(source)`` as ``out``, computed once per distinct value of ``source``.
-
-    Season labels, date texts and injury reasons repeat across millions of
-    rows while there are far fewer distinct values, so each distinct text is
-    parsed once and the result joined back (a dictionary of decoded values).
-    Spark broadcasts the dictionary when its measured size is small and
-    shuffles it otherwise; a null text matches nothing and reads null.
-    """
-    return df.join(decoded_values(df, source, out, parse, prepare), source, "left")
-
-
-def with_all_decoded(df: DataFrame, decodings: list[tuple]) -> DataFrame:
-    """Several :func:`with_decoded` at once; every dictionary is read off ``df`` itself.
+def _within(value: Column, low: Column, high: Column) -> Column:
+    """``low <= value <= high``, with the value computed once.
 
-    Each dictionary's distinct scan reads one column of ``df``, not the result
-    of the joins before it.
+    A filter on a parsed column is moved to the scan with the parsing written
+    out wherever the column is named; here it is named once.
     """
-    tables = [(spec[0], decoded_values(df, *spec)) for spec in decodings]
-    for source, table in tables:
-        df = df.join(table, source, "left")
-    return df
+    return F.exists(F.array(value), lambda v: v.between(low, high))
 
 
 def with_season_id(df: DataFrame, source: str = "season_name", out: str = "season_id") -> DataFrame:
     """Adds the start year of each row's season label."""
-    return with_decoded(df, source, out, season_start_year)
+    return df.withColumn(out, season_start_year(F.col(source)))
 
 
 def clean_injury_spells(
@@ -83,24 +52,25 @@ def clean_injury_spells(
     season inside the range and a start date inside the day range. Repeated
     rows stay repeated. The day filter is pushed to the scan.
     """
-    valid = injuries.filter(F.col("days_missed") <= F.lit(max_days))
-    valid = with_all_decoded(valid, [
-        ("season_name", "season_id", season_start_year),
-        ("from_date", "_from", parse_iso_date),
-        ("end_date", "_end", parse_iso_date),
-        ("injury_reason", "_group", classify_normalized, normalize_text),
-    ])
-    kept = valid.filter(
-        F.col("season_id").between(first_season, last_season)
-        & F.col("_from").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    parsed = injuries.filter(F.col("days_missed") <= F.lit(max_days)).select(
+        "player_id",
+        season_start_year(F.col("season_name")).alias("season_id"),
+        "injury_reason",
+        normalize_text(F.col("injury_reason")).alias("_reason"),
+        parse_iso_date(F.col("from_date")).alias("from_date"),
+        parse_iso_date(F.col("end_date")).alias("end_date"),
+        "days_missed",
+    )
+    kept = parsed.filter(_within(F.col("season_id"), F.lit(first_season), F.lit(last_season))).filter(
+        _within(F.col("from_date"), F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
     )
     return kept.select(
         "player_id",
         "season_id",
         "injury_reason",
-        F.coalesce(F.col("_group"), F.lit(UNKNOWN_GROUP)).alias("injury_group"),
-        F.col("_from").alias("from_date"),
-        F.col("_end").alias("end_date"),
+        classify_normalized(F.col("_reason")).alias("injury_group"),
+        "from_date",
+        "end_date",
         "days_missed",
     )
 
@@ -109,29 +79,20 @@ def clean_performances(
     performances: DataFrame, first_season: int = FIRST_SEASON, last_season: int = LAST_SEASON
 ) -> DataFrame:
     """Appearance rows of the season range where the player took the pitch; null goals read 0."""
-    played = performances.filter(F.col("nb_on_pitch") > 0)
-    rows = with_season_id(played).select(
+    rows = with_season_id(performances.filter(F.col("nb_on_pitch") > 0)).select(
         "player_id",
         "season_id",
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) if c == "goals" else F.col(c) for c in COUNTERS],
     )
-    return rows.filter(F.col("season_id").between(first_season, last_season))
+    return rows.filter(_within(F.col("season_id"), F.lit(first_season), F.lit(last_season)))
 
 
 def clean_profiles(profiles: DataFrame) -> DataFrame:
     """Player dimension: parsed birth date, position group, height with 0 read as missing."""
-    decoded = with_decoded(profiles, "date_of_birth", "_dob", parse_iso_date)
-    return decoded.select(
+    return profiles.select(
         "player_id",
-        F.col("_dob").alias("date_of_birth"),
+        parse_iso_date(F.col("date_of_birth")).alias("date_of_birth"),
         "position",
         position_group(F.col("position")).alias("position_group"),
         F.when(F.col("height") != 0, F.col("height")).alias("height"),
     )
-
-
-def require_unique(df: DataFrame, key: str) -> None:
-    """Fail when a key repeats: a repeated profile would multiply every joined sum."""
-    dupes = df.groupBy(key).count().filter(F.col("count") > 1).limit(1).collect()
-    if dupes:
-        raise ValueError(f"{key} {dupes[0][key]} appears more than once")

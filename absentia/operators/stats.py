@@ -114,56 +114,54 @@ def null_counts(df: DataFrame, name_col: str = "column_name") -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Sample Pearson r of every ordered pair, over rows where both values are non-null.
 
-    One aggregation of plain sums (codegen-friendly, combined map-side): for
-    each unordered pair the shared-row count, the two sums, the two sums of
-    squares and the cross sum, all restricted to rows where both values
-    exist. r is null with fewer than two shared rows or a constant column;
-    the diagonal is exactly 1 otherwise. The hundreds of aggregate
-    expressions are written as one SQL statement, which Spark parses in one
-    call instead of building each expression through the Python API.
+    A first pass finds each column's mean and whether it has nulls; the second
+    sums products of the centred values, so large means cost no precision. A
+    sum depends on a column and on the columns that limit its rows: those of
+    the pair that have nulls. Pairs share every sum they have in common. r is
+    null if either column is constant over the shared rows (so also with fewer
+    than two rows); otherwise the diagonal is exactly 1.
     """
     k = len(columns)
-    x = [f"CAST(`{c}` AS DOUBLE)" for c in columns]
-    present = [f"CAST({v} IS NOT NULL AS DOUBLE)" for v in x]
-    x0 = [f"COALESCE({v}, 0D)" for v in x]
-    aggs = []
-    for i in range(k):
-        aggs += [f"SUM({present[i]}) AS n{i}_{i}", f"SUM({x0[i]}) AS s{i}", f"SUM({x0[i]} * {x0[i]}) AS ss{i}"]
-    for i, j in combinations(range(k), 2):
-        aggs += [
-            f"SUM({present[i]} * {present[j]}) AS n{i}_{j}",
-            f"SUM({x0[i]} * {present[j]}) AS sa{i}_{j}",
-            f"SUM({x0[j]} * {present[i]}) AS sb{i}_{j}",
-            f"SUM({x0[i]} * {x0[i]} * {present[j]}) AS saa{i}_{j}",
-            f"SUM({x0[j]} * {x0[j]} * {present[i]}) AS sbb{i}_{j}",
-            f"SUM({x0[i]} * {x0[j]}) AS sab{i}_{j}",
-        ]
+    value = [F.col(c).cast("double") for c in columns]
+    facts = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count(v).alias(f"n{i}") for i, v in enumerate(value)],
+        *[F.avg(v).alias(f"mean{i}") for i, v in enumerate(value)],
+    ).first()
+    gaps = [facts[f"n{i}"] < facts["rows"] for i in range(k)]
+    centred = df.select(*[(v - F.lit(facts[f"mean{i}"] or 0.0)).alias(f"x{i}") for i, v in enumerate(value)])
+    sums: dict[str, str] = {}
+
+    def over(call: str, rows: list[int]) -> str:
+        """Name of an aggregate over the rows where the columns ``rows`` have values."""
+        present = " AND ".join(f"x{c} IS NOT NULL" for c in rows)
+        return sums.setdefault(call + (f" FILTER (WHERE {present})" if rows else ""), f"s{len(sums)}")
 
     def literal(name: str) -> str:
         return "'" + name.replace("'", "''") + "'"
 
     entries = []
-    for i in range(k):
-        n, s1, s2 = f"n{i}_{i}", f"s{i}", f"ss{i}"
-        r = f"CASE WHEN {n} >= 2 AND {n} * {s2} - {s1} * {s1} > 0 THEN 1D END"
-        entries.append(f"named_struct('col_a', {literal(columns[i])}, 'col_b', {literal(columns[i])}, 'r', {r})")
-    for i, j in combinations(range(k), 2):
-        n, sa, sb, saa, sbb, sab = (f"{p}{i}_{j}" for p in ("n", "sa", "sb", "saa", "sbb", "sab"))
-        va, vb = f"({n} * {saa} - {sa} * {sa})", f"({n} * {sbb} - {sb} * {sb})"
-        # Rounding can push |r| a hair above 1; clip to the valid range.
-        r = (
-            f"CASE WHEN {n} >= 2 AND {va} > 0 AND {vb} > 0 THEN "
-            f"greatest(-1D, least(1D, ({n} * {sab} - {sa} * {sb}) / sqrt({va} * {vb}))) END"
-        )
-        for a, b in ((i, j), (j, i)):
+    for i, j in [(i, i) for i in range(k)] + list(combinations(range(k), 2)):
+        rows = [c for c in sorted({i, j}) if gaps[c]]
+        varies = " AND ".join(f"{over(f'MIN(x{c})', rows)} < {over(f'MAX(x{c})', rows)}" for c in sorted({i, j}))
+        r = "1D"
+        if i != j:
+            n, a, b = over("COUNT(*)", rows), over(f"SUM(x{i})", rows), over(f"SUM(x{j})", rows)
+            aa, bb = over(f"SUM(x{i} * x{i})", rows), over(f"SUM(x{j} * x{j})", rows)
+            ab = over(f"SUM(x{i} * x{j})", rows)
+            spread = f"sqrt(({aa} - {a} * {a} / {n}) * ({bb} - {b} * {b} / {n}))"
+            # Rounding can push |r| a hair above 1; clip to the valid range.
+            r = f"greatest(-1D, least(1D, try_divide({ab} - {a} * {b} / {n}, {spread})))"
+        for a, b in sorted({(i, j), (j, i)}):
             entries.append(
-                f"named_struct('col_a', {literal(columns[a])}, 'col_b', {literal(columns[b])}, 'r', {r})"
+                f"named_struct('col_a', {literal(columns[a])}, 'col_b', {literal(columns[b])}, "
+                f"'r', CASE WHEN {varies} THEN {r} END)"
             )
-    query = (
-        "WITH sums AS (SELECT " + ", ".join(aggs) + " FROM {frame}) "
-        "SELECT inline(array(" + ", ".join(entries) + ")) FROM sums"
+    aggregates = ", ".join(f"{call} AS {name}" for call, name in sums.items())
+    return df.sparkSession.sql(
+        f"WITH sums AS (SELECT {aggregates} FROM {{frame}}) SELECT inline(array({', '.join(entries)})) FROM sums",
+        frame=centred,
     )
-    return df.sparkSession.sql(query, frame=df)
 
 
 def box_stats(df: DataFrame, values: list[str], by: str, name_col: str | None = "column_name") -> DataFrame:
@@ -171,41 +169,37 @@ def box_stats(df: DataFrame, values: list[str], by: str, name_col: str | None =
 
     n, q1, median and q3 (linear interpolation at p(n - 1)), the whiskers
     (most extreme values within 1.5 IQR of the quartiles) and the outlier
-    count. Two passes: quartiles per group, then the whiskers against those
-    quartiles; the quartile table has one row per group, so Spark broadcasts it
-    when it is small and shuffles it otherwise.
+    count. Rows are first counted per group, column and value, so a group that
+    holds most rows is spread over many tasks and all later steps read one row
+    per distinct value.
     """
-    groups = df.filter(F.col(by).isNotNull())
-    quart = groups.groupBy(by).agg(
-        *[F.percentile(F.col(v).cast("double"), list(QUARTILES)).alias(f"_q{i}") for i, v in enumerate(values)]
+    pairs = F.array(*[F.struct(F.lit(v).alias("name"), F.col(v).cast("double").alias("x")) for v in values])
+    counts = (
+        df.filter(F.col(by).isNotNull())
+        .select(F.col(by).alias("_by"), F.inline(pairs))
+        .filter("x IS NOT NULL")
+        .groupBy("_by", "name", "x")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    quartiles = counts.groupBy("_by", "name").agg(F.percentile("x", list(QUARTILES), F.col("n")).alias("q"))
+    reach = 1.5 * (F.col("q")[2] - F.col("q")[0])
+    low, high = F.col("q")[0] - reach, F.col("q")[2] + reach
+    inside = F.col("x").between(low, high)
+    boxes = counts.join(quartiles, ["_by", "name"]).groupBy("_by", "name").agg(
+        F.sum("n").alias("n"),
+        F.first("q").alias("q"),
+        F.min(F.when(F.col("x") >= low, F.col("x"))).alias("low_whisker"),
+        F.max(F.when(F.col("x") <= high, F.col("x"))).alias("high_whisker"),
+        F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("outliers"),
+    )
+    return boxes.select(
+        F.col("_by").alias(by),
+        *([F.col("name").alias(name_col)] if name_col else []),
+        "n",
+        F.col("q")[0].alias("q1"),
+        F.col("q")[1].alias("median"),
+        F.col("q")[2].alias("q3"),
+        "low_whisker",
+        "high_whisker",
+        "outliers",
     )
-    joined = groups.join(quart, by)
-    aggs = []
-    for i, v in enumerate(values):
-        x = F.col(v).cast("double")
-        q1, q3 = F.col(f"_q{i}")[0], F.col(f"_q{i}")[2]
-        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.first(F.col(f"_q{i}")).alias(f"q{i}"),
-            F.min(F.when(x >= lo, x)).alias(f"lw{i}"),
-            F.max(F.when(x <= hi, x)).alias(f"hw{i}"),
-            F.count_if((x < lo) | (x > hi)).alias(f"out{i}"),
-        ]
-    per_group = joined.groupBy(by).agg(*aggs)
-    structs = []
-    for i, v in enumerate(values):
-        fields = [
-            F.col(f"n{i}").alias("n"),
-            F.col(f"q{i}")[0].cast("double").alias("q1"),
-            F.col(f"q{i}")[1].cast("double").alias("median"),
-            F.col(f"q{i}")[2].cast("double").alias("q3"),
-            F.col(f"lw{i}").alias("low_whisker"),
-            F.col(f"hw{i}").alias("high_whisker"),
-            F.col(f"out{i}").alias("outliers"),
-        ]
-        if name_col:
-            fields = [F.lit(v).alias(name_col)] + fields
-        structs.append(F.struct(*fields))
-    out = per_group.select(F.col(by), F.explode(F.array(*structs)).alias("_s")).select(by, "_s.*")
-    return out.filter(F.col("n") > 0)

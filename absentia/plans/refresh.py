@@ -3,10 +3,11 @@
 The feature table depends on global medians, so any raw change can move
 rows of untouched players; the new contents are therefore recomputed from
 the raw tables, compared key by key with the written table, and only the
-season folders holding an inserted, changed or deleted key are rewritten
-(dynamic partition overwrite). A rerun with no new input finds no difference
-and writes nothing. Because the new contents come from the raw tables alone,
-a job stopped half-way converges when run again.
+season folders holding an inserted, changed or deleted key are touched:
+seasons that still have rows are rewritten (dynamic partition overwrite), then
+those that lost every row are emptied. A rerun with no new input finds no
+difference and writes nothing. Because the new contents come from the raw
+tables alone, a job stopped at any point converges when run again.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 
 from ..operators.columns import FEATURE_COLUMNS, KEYS
 from ..session import ensure_checkpoint_dir
-from ..sources.sinks import read_back
-from .features import write_feature_table
 from .pipeline import FeaturePipeline
 
 
@@ -32,23 +31,29 @@ def changed_seasons(old: DataFrame, new: DataFrame) -> list[int]:
     return sorted(r["season_id"] for r in diff.select("season_id").distinct().collect())
 
 
+def rewrite_seasons(new: DataFrame, table: str, seasons: list[int]) -> None:
+    """Replace the folders of ``seasons`` by their rows in ``new``; a season without rows is left as it is."""
+    order = ["season_id", "player_id"]
+    rows = new.filter(F.col("season_id").isin(seasons)).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season_id").parquet(table)
+
+
+def empty_seasons(new: DataFrame, table: str, seasons: list[int]) -> None:
+    """Replace each season's folder by a file without rows."""
+    for season in seasons:
+        nothing = new.filter("false").drop("season_id").coalesce(1)
+        nothing.write.mode("overwrite").parquet(f"{table.rstrip('/')}/season_id={season}")
+
+
 def refresh_feature_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Upsert the feature table at ``table`` so it equals the build over the raw tables under ``root``."""
     ensure_checkpoint_dir(spark)
     new = FeaturePipeline(spark, root).features.checkpoint(eager=True)
-    old = read_back(spark, table, FEATURE_COLUMNS)
-    seasons = changed_seasons(old, new)
+    # With the schema given, a table that holds no files yet reads as empty.
+    written = spark.read.schema(new.schema).parquet(table).select(*FEATURE_COLUMNS)
+    seasons = changed_seasons(written, new)
     if seasons:
         remaining = {r["season_id"] for r in new.select("season_id").distinct().collect()}
-        if set(seasons) <= remaining:
-            rows = new.filter(F.col("season_id").isin(seasons))
-            order = ["season_id", "player_id"]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "season_id"
-            ).parquet(table)
-        else:
-            # A season lost every row: its folder cannot be emptied by a
-            # partition overwrite, so the whole table is rewritten.
-            write_feature_table(new, table)
-    return read_back(spark, table, FEATURE_COLUMNS)
+        rewrite_seasons(new, table, [s for s in seasons if s in remaining])
+        empty_seasons(new, table, [s for s in seasons if s not in remaining])
+    return spark.read.schema(new.schema).parquet(table).select(*FEATURE_COLUMNS)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from ..operators.columns import KEYS, LABEL, LOG_LABEL
 from ..operators.metrics import metric_table
 from ..operators.ranking import row_positions
 from ..operators.vectorize import feature_vector, load_feature_order
-from ..session import new_output_dir
+from ..session import ensure_checkpoint_dir, new_output_dir
 from ..sources.requests import parse_requests, rejected_requests
 from ..sources.sinks import read_back, write_parquet
 from ..sources.tables import RawTables
@@ -101,7 +99,8 @@ def top_risk_fraction(
     spark: SparkSession, root: str, fraction: float = 0.10, model_version: str = MODEL_VERSION
 ) -> DataFrame:
     """The floor(fraction * n) player-seasons with the highest predicted days, ranked 1..k."""
-    predictions = predict_zero_inflated(spark, root, model_version).select(*KEYS, "predicted_days")
+    ensure_checkpoint_dir(spark)
+    predictions = predict_zero_inflated(spark, root, model_version).select(*KEYS, "predicted_days").checkpoint()
     k = int(predictions.count() * fraction)
     order = [F.col("predicted_days").desc_nulls_last(), F.col("player_id").asc(), F.col("season_id").asc()]
     ranked = row_positions(predictions, order, "rank")
@@ -147,7 +146,3 @@ def parse_score_requests(spark: SparkSession, root: str, quarantine: str | None
     quarantine = quarantine or new_output_dir(spark, "request_quarantine")
     write_parquet(rejected_requests(requests), quarantine)
     return parse_requests(requests)
-
-
-def default_quarantine(output: str) -> str:
-    return os.path.join(output, "quarantine")

@@ -8,15 +8,23 @@ number reads as null instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.numbers import parse_decimal_text
 from .tables import RAW_TABLES
 
 # Field texts read as missing, besides the empty field.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "<NA>", "#N/A")
 
 
+def _number(text: Column, kind: str) -> Column:
+    """A number written in plain decimal form; whole numbers may end in a fraction of zeros (12.0)."""
+    if kind != "bigint":
+        return parse_decimal_text(text).cast(kind)
+    return F.regexp_extract(text, r"\A\s*([+-]?[0-9]+)(?:\.0*)?\s*\z", 1).try_cast("bigint")
+
+
 def read_csv_table(
     spark: SparkSession,
     path: str,
@@ -40,7 +48,7 @@ def read_csv_table(
     for name, kind in columns:
         text = F.col(f"`{name}`")
         cleaned = F.when(~text.isin(*MISSING_TOKENS) & (text != ""), text)
-        out.append((cleaned if kind == "string" else cleaned.try_cast(kind)).alias(name))
+        out.append((cleaned if kind == "string" else _number(cleaned, kind)).alias(name))
     return raw.select(*out)
 
 

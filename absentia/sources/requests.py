@@ -59,7 +59,12 @@ def text_field(doc: Column, name: str) -> Column:
 
 def with_document(requests: DataFrame, payload: str = "payload") -> DataFrame:
     """Adds ``_doc`` (the parsed payload, null when it is not valid JSON) and ``_is_object``."""
-    doc = F.try_parse_json(F.col(payload))
+    # The parser stops at the end of the first value. Text that follows it breaks the array or
+    # the object around it, so only a payload that is one JSON value passes both.
+    text = F.col(payload)
+    alone = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    within = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    doc = F.when(alone, F.try_variant_get(within, "$[0]", "variant"))
     return requests.withColumn("_doc", doc).withColumn(
         "_is_object", F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False))
     )

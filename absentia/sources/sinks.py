@@ -35,11 +35,16 @@ def read_back(spark: SparkSession, path: str, columns: tuple[str, ...] | list[st
     return spark.read.parquet(path).select(*columns)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Headered, comma-separated CSV with '"' quoting; null is an empty field; no index column."""
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 1_000_000) -> None:
+    """Headered, comma-separated CSV with '"' quoting; null is an empty field; no index column.
+
+    Texts may span lines, and then one task has to read each file whole; so no
+    file gets more than ``rows_per_file`` rows.
+    """
     (
         df.write.mode(mode)
         .option("header", True)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")

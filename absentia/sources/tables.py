@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from ..functions.numbers import nan_to_null
+from ..session import tune
 
 # Columns and types of the three raw football tables, in table order.
 INJURY_COLUMNS = (
@@ -70,7 +71,12 @@ def null_nans(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a Parquet table; raw football tables are selected by name and typed."""
+    """Read a Parquet table; raw football tables are selected by name and typed.
+
+    Every job starts here, so this also gives the session the settings that
+    the jobs rely on (UTC days, repeated keys in JSON payloads).
+    """
+    tune(spark)
     df = spark.read.parquet(table_path(root, name))
     columns = RAW_TABLES.get(name)
     if columns is not None:

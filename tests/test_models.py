@@ -86,3 +86,19 @@ def test_best_round_patience():
     assert models.best_round(errors, patience=3) == 6
     assert models.best_round([1, 2, 3, 4, 5], patience=2) == 1
     assert F is not None
+
+
+def test_early_stopping_keeps_the_trees_of_a_shorter_fit(spark):
+    from pyspark.sql import functions as F
+
+    from absentia.operators import models
+
+    rows = [(float(i % 17), float(i % 5), float((i * 7) % 11)) for i in range(600)]
+    df = spark.createDataFrame(rows, "a double, b double, y double").withColumn("features", F.array("a", "b"))
+    df = models.as_vectors(df).withColumn("weight", F.lit(1.0)).select("vector", "y", "weight").repartition(2).checkpoint()
+    estimator = models.boosted_trees("y", trees=12, depth=2, rate=0.3)
+    model, errors, rounds = models.early_stopped(estimator, df, df, patience=3)
+    assert model.getNumTrees == rounds <= len(errors)
+    refit = estimator.copy({estimator.maxIter: rounds}).fit(df)
+    predictions = lambda m: sorted(r.prediction for r in m.transform(df).collect())
+    assert predictions(model) == predictions(refit)

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir
 
 
-def _state(links: DataFrame) -> tuple:
-    """Count and order-free checksum of a set of links."""
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every larger id has one link only, to an id that has no smaller one itself."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("b", F.lit(0), F.lit(1))
+    )
+    each = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not each.agg(F.max(F.expr("up + down > 1 and up > 0"))).first()[0]
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -19,9 +23,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
     ``links`` has long columns a and b; order and repeats do not matter. The
     result has columns id and root, one row per id that occurs in a link to
     another id. Each round hangs the larger neighbours of every id, then the
-    smaller ones, under its smallest neighbour, until nothing changes (a few
-    rounds for star-shaped groups, about the logarithm of the longest chain
-    for others). Rounds are cut with a checkpoint in the shared folder.
+    smaller ones, under its smallest neighbour, until all members of a group
+    hang under its smallest id (no round if they do so from the start, about
+    the logarithm of the longest chain for others). Rounds are cut with a
+    checkpoint in the shared folder.
     """
     ensure_checkpoint_dir(links.sparkSession)
     links = (
@@ -30,8 +35,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    before = _state(links)
-    while before[0]:
+    while not _settled(links):
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -44,8 +48,4 @@ def connected_groups(links: DataFrame) -> DataFrame:
             .distinct()
             .checkpoint()
         )
-        after = _state(links)
-        if after == before:
-            break
-        before = after
     return links.select(F.col("a").alias("id"), F.col("b").alias("root"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir, ship_package
 from .words import hash_words, text_slices
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_500_000  # about 60 MB
 FAN_IN = 16  # tasks whose rests one task packs in the next round
 
 _COLUMNS = (
@@ -44,31 +46,47 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[int, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # Known words by ascending hash, and where each one's ids stand in _ids.
+        self._words = np.zeros(0, np.uint64)
+        self._first = self._sizes = np.zeros(0, np.int64)
+        self._ids = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        first = len(self._ids) + np.cumsum(sizes) - sizes
+        place = np.searchsorted(self._words, hashes)
+        self._words = np.insert(self._words, place, hashes)
+        self._first = np.insert(self._first, place, first)
+        self._sizes = np.insert(self._sizes, place, sizes)
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text (none for null)."""
         hashes, counts, data, starts, ends = hash_words(texts)
-        kinds, first, kind = np.unique(hashes, return_index=True, return_inverse=True)
-        names = kinds.tolist()
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        new = [k for k, name in enumerate(names) if name not in self._known]
-        words = [data[starts[i] : ends[i]].tobytes().decode() for i in first[new]]
-        for k, found in zip(new, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self._known[names[k]] = np.array(found.ids, np.uint32)
-        lists = [self._known[name] for name in names]
-        sizes = np.array([len(x) for x in lists], np.int64)
-        flat = np.concatenate(lists) if lists else np.zeros(0, np.uint32)
-        size = sizes[kind]
+        kinds, example, kind = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self._words) > CACHED_WORDS:
+            self._forget()
+        new = np.flatnonzero(~np.isin(kinds, self._words, assume_unique=True))
+        self._learn(kinds[new], [data[starts[i] : ends[i]].tobytes().decode() for i in example[new]])
+        at = np.searchsorted(self._words, kinds)
+        size = self._sizes[at][kind]
         ends_at = np.cumsum(size)
-        take = np.repeat((np.cumsum(sizes) - sizes)[kind] - (ends_at - size), size) + np.arange(int(size.sum()))
+        ids = self._ids[np.repeat(self._first[at][kind] - (ends_at - size), size) + np.arange(int(size.sum()))]
         cuts = np.concatenate([[0], ends_at])[counts]
-        ids = flat[take]
         for a, b in zip(cuts[:-1], cuts[1:]):
             yield ids[a:b]
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(definition)
+
+
 class Packer:
     """Places pieces of documents in open sequences; finished pieces collect in ``rows``."""
 
@@ -170,7 +188,7 @@ def pack_documents(
         return Packer(length, windows, (round_ << 56) + (TaskContext.get().partitionId() << 32), keep_ids)
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, own, id_type = WordTokenizer(definition.value), packer(0), pa.int64()
+        tokenizer, own, id_type = shared_tokenizer(definition.value), packer(0), pa.int64()
         end = np.array([end_id], np.uint32)
         for batch in batches:
             id_type = batch["doc_id"].type

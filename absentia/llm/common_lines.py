@@ -45,7 +45,6 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 def remove_common_lines(
     docs: DataFrame,
     min_sites: int = 8,
-    most_removed: float = 0.5,
     id_col: str = "doc_id",
     text_col: str = "text",
     site_col: str = "source",
@@ -53,9 +52,8 @@ def remove_common_lines(
     """Take lines that stand on ``min_sites`` sites or more out of all texts.
 
     Lines are compared without white space at their ends; empty lines are never
-    removed. A document that would lose more than ``most_removed`` of its
-    characters is a copy of something rather than a page with boilerplate, and
-    is left whole.
+    removed. A document without any line of its own is a copy of a whole
+    document rather than a page with boilerplate, and is left whole.
 
     Returns the input's rows and columns with the text changed, and the columns
     n_lines and n_removed (replaced if the input has them). A null text stays
@@ -77,7 +75,7 @@ def remove_common_lines(
     is_common = lambda x: F.coalesce(F.array_contains("common", _mark(x)), F.lit(False))
     kept = F.when(F.col("common").isNotNull(), F.array_join(F.filter(lines, lambda x: ~is_common(x)), "\n"))
     joined = rows.join(hits, "row_key", "left").withColumn("kept", kept)
-    cut = F.coalesce(F.char_length("kept") >= (1 - most_removed) * F.char_length("text"), F.lit(False))
+    cut = F.coalesce(F.btrim("kept", F.lit(" \t\r\f\v\n")) != "", F.lit(False))
     text = F.when(cut, F.col("kept")).otherwise(F.col("text"))
     n_lines = F.coalesce(F.size(lines), F.lit(0)).cast("bigint")
     n_removed = F.when(cut, F.size(F.filter(lines, is_common))).otherwise(0).cast("bigint")

@@ -8,7 +8,7 @@ from absentia.llm.common_lines import remove_common_lines
 SCHEMA = "doc_id bigint, text string, source string, n_removed string"
 
 
-def brute_force(rows, min_sites, most_removed=0.5):
+def brute_force(rows, min_sites):
     sites = defaultdict(set)
     for _, text, source, _ in rows:
         for line in (text or "").split("\n"):
@@ -20,7 +20,7 @@ def brute_force(rows, min_sites, most_removed=0.5):
         lines = text.split("\n") if text is not None else []
         kept = [x for x in lines if x.strip(" \t\r\f\v") not in common]
         new = "\n".join(kept)
-        if text is None or len(kept) == len(lines) or len(new) < (1 - most_removed) * len(text):
+        if text is None or len(kept) == len(lines) or not new.strip(" \t\r\f\v\n"):
             out.append((doc, text, len(lines), 0))
         else:
             out.append((doc, new, len(lines), len(lines) - len(kept)))
@@ -50,6 +50,13 @@ def test_repeats_on_one_site_stay(spark):
     assert {(r.text, r.n_removed) for r in got} == {("menu\nhome", 0)}
 
 
+def test_pages_that_are_mostly_boilerplate_lose_it(spark):
+    menu = "\n".join(f"a long entry of the menu, number {k}" for k in range(20))
+    rows = [(i, f"{menu}\n\npage {i}", f"s{i}", None) for i in range(9)] + [(9, f"{menu}\n ", "s9", None)]
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_common_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: (f"\npage {i}", 20) for i in range(9)} | {9: (f"{menu}\n ", 0)}
+
+
 def test_repeated_rows_are_treated_alike(spark):
     rows = [(1, f"shared text\na line of site {i} that is longer than it", f"s{i}", None) for i in range(9)]
     got = remove_common_lines(spark.createDataFrame(rows + rows, SCHEMA)).collect()

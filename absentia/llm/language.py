@@ -127,14 +127,25 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], id_col: s
     return rows.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
 
 
-def with_known_language(docs: DataFrame, profiles: dict[str, list[int]], text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text has a language (is not ``und``)."""
+def with_known_language(
+    docs: DataFrame, profiles: dict[str, list[int]], text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
+    """The rows of ``docs`` whose text has a letter, with the language named where it is null.
+
+    Rows whose text is null or has no letter are gone, whatever the profiles.
+    Given languages stay; without profiles, so do null ones.
+    """
     ship_package(docs.sparkSession)
-    judge, at = _judge(profiles), docs.columns.index(text_col)
+    judge, at, lang_at = _judge(profiles), docs.columns.index(text_col), docs.columns.index(lang_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([judge(t.as_py())[0] != UNKNOWN for t in batch.column(at)], pa.bool_()))
+            batch = batch.filter(pa.array([any(map(str.isalpha, t.as_py() or "")) for t in batch.column(at)], pa.bool_()))
+            langs = batch.column(lang_at)
+            if profiles and langs.null_count:
+                named = [x.as_py() if x.is_valid else judge(t.as_py())[0] for x, t in zip(langs, batch.column(at))]
+                batch = batch.set_column(lang_at, batch.schema.field(lang_at), pa.array(named, langs.type))
+            yield batch
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from absentia.llm.language import identify_language, learn_profiles, with_known_language
 
 SCHEMA = "doc_id bigint, text string, lang string, score string"
@@ -29,6 +30,14 @@ def test_odd_rows(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
     kept = with_known_language(docs, profiles)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 5, 6]
+    assert {r.doc_id: r.lang for r in kept.collect() if r.doc_id < 6} == {0: "en", 1: "de", 5: "en"}
+
+
+def test_corpus_without_any_label_keeps_its_texts(spark):
+    texts = ["the house and the river", None, "", "12 + 34 = ?!", "das Haus", "7 \u00e9"]
+    docs = spark.createDataFrame([(i, text, None, "x") for i, text in enumerate(texts)], SCHEMA)
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text, r.lang, r.score) for r in kept) == [(i, texts[i], None, "x") for i in (0, 4, 5)]
 
 
 def test_nothing_to_learn_from(spark):

@@ -162,27 +162,20 @@ def mix_sources(
     )
 
 
-def apply_mix(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", length_col: str | None = "n_chars"
-) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as ``mix_sources`` takes it.
+def apply_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 11) -> DataFrame:
+    """The mix itself: each row of ``docs``, unchanged, as often as ``mix_sources`` takes it.
 
-    Where part of a document is taken, the text of that row is its first words,
-    joined by one space, and ``length_col`` (if there is one) its new length.
-    Documents that the mix does not take are gone. Rows equal in id and text
-    are taken alike.
+    Texts stay whole: where part of a document is taken, a draw gives one more
+    copy or none, with the part as the chance of one. Documents that the mix
+    does not take are gone. Rows equal in id and text are taken alike.
     """
     key = F.xxhash64(id_col, text_col)
-    taken = mix_sources(docs.withColumn("_mix_key", key), "_mix_key", text_col, source_col).filter("taken > 0")
-    taken = taken.groupBy(F.col("doc_id").alias("_mix_key")).agg(F.first("size").alias("_mix_size"), F.first("taken").alias("_mix_taken"))
-    full, part = F.floor(F.col("_mix_taken") / F.col("_mix_size")), F.col("_mix_taken") % F.col("_mix_size")
-    words = F.concat(F.array_repeat(F.lit(0).cast("bigint"), full.cast("int")), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<bigint>")))
-    rows = docs.withColumn("_mix_key", key).join(taken, "_mix_key").withColumn("_mix_words", F.explode(words))
-    head = F.array_join(F.slice(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0)), F.lit(1), F.col("_mix_words").cast("int")), " ")
-    rows = rows.withColumn(text_col, F.when(F.col("_mix_words") > 0, head).otherwise(F.col(text_col)))
-    if length_col in docs.columns:
-        rows = rows.withColumn(length_col, F.char_length(text_col).cast(docs.schema[length_col].dataType))
-    return rows.select(docs.columns)
+    taken = mix_sources(docs.withColumn("_mix_key", key), "_mix_key", text_col, source_col, seed=seed).filter("taken > 0")
+    taken = taken.groupBy(F.col("doc_id").alias("_mix_key")).agg(F.first("size").alias("size"), F.first("taken").alias("taken"))
+    draw = F.shiftrightunsigned(F.xxhash64("_mix_key", F.lit(seed)), 11) / float(1 << 53)
+    copies = F.floor(F.col("taken") / F.col("size")).cast("int") + (draw * F.col("size") < F.col("taken") % F.col("size")).cast("int")
+    rows = docs.withColumn("_mix_key", key).join(taken.select("_mix_key", copies.alias("_mix_copies")), "_mix_key")
+    return rows.withColumn("_mix_copy", F.explode(F.array_repeat(F.lit(0), F.col("_mix_copies")))).select(docs.columns)
 
 
 def mixed_documents(spark, sf_dir: str) -> DataFrame:

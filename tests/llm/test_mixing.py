@@ -1,9 +1,10 @@
 """Source mixing: targets by hand, words taken near them, stable reruns."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from absentia.llm.mixing import apply_mix, mix_sources
 
@@ -54,22 +55,28 @@ def test_words_taken_come_near_the_targets(spark):
     assert sorted((r.doc_id, r.taken) for r in again) == sorted((r.doc_id, r.taken) for r in got)
 
 
-def test_mix_holds_the_words_that_were_decided(spark):
-    docs = spark.createDataFrame(made_up_documents(), SCHEMA)
+def test_mix_holds_whole_texts_as_often_as_was_decided(spark):
+    rows = [(i, text and text.replace("w w", "w\nw"), *rest) for i, text, *rest in made_up_documents()]
+    docs = spark.createDataFrame(rows, SCHEMA)
     mixed = apply_mix(docs)
     assert mixed.columns == docs.columns
-    want, got = targets_of(docs), defaultdict(int)
-    for r in mixed.collect():
-        got[r.source] += len(r.text.split())
-        assert r.n_chars == len(r.text)
-    assert all(abs(got[s] - t) <= 1 for s, t in want.items())
-
-
-def targets_of(docs):
-    sizes = Counter()
-    for r in docs.collect():
-        sizes[r.source] += len((r.text or "").split())
-    return targets(sizes)
+    copies = Counter(tuple(r) for r in mixed.collect())
+    assert set(copies) <= set(rows)
+    by_id, in_part = {row[0]: n for row, n in copies.items()}, Counter()
+    key = F.xxhash64("doc_id", "text")
+    decided = mix_sources(docs.withColumn("key", key), "key").withColumnRenamed("doc_id", "key")
+    for r in docs.select("doc_id", key.alias("key")).join(decided, "key").collect():
+        whole, part = divmod(r.taken, r["size"]) if r["size"] else (0, 0)
+        assert by_id.get(r.doc_id, 0) in ({whole, whole + 1} if part else {whole})
+        in_part[r.source] += part > 0
+    assert max(in_part.values()) == 1
+
+
+def test_part_of_a_document_is_the_chance_of_a_copy(spark):
+    docs = spark.createDataFrame([(1, "a\nb c d", "a", 7, None), (2, "e f\ng h", "b", 7, None)], SCHEMA)  # 8/3 and 16/3 words wanted
+    drawn = [Counter(r.text for r in apply_mix(docs, seed=seed).collect()) for seed in range(12)]
+    assert {n for c in drawn for n in (c["a\nb c d"],)} == {0, 1}
+    assert {n for c in drawn for n in (c["e f\ng h"],)} == {1, 2}
 
 
 def test_empty_table_and_empty_texts(spark):

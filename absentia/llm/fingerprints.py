@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WIDTH = 5  # words in a shingle
-FRACTION = 8  # one hash in so many is kept
+FRACTION = 2  # one hash in so many is kept; texts just above SHORT need about half to be compared well
 SHORT = 64  # texts of at most so many shingles keep all hashes
 _BOUND = -(1 << 63) + (1 << 64) // FRACTION
 

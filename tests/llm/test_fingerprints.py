@@ -45,6 +45,18 @@ def test_edited_texts_and_likeness(spark):
     assert same[0] == same[1]
 
 
+def test_texts_of_medium_length_keep_enough_hashes(spark):
+    rng = random.Random(3)
+    rows = [(i, made_up_text(rng, rng.randrange(70, 105)), None) for i in range(400)]
+    texts = dict(row[:2] for row in rows)
+    off = []
+    for r in fingerprint_edits(spark.createDataFrame(rows, SCHEMA)).collect():
+        text, other = texts[r.doc_id], texts[(r.doc_id - 1) % len(rows)]
+        cut = len(text) // 3
+        off.append(abs(r.near_edited - jaccard(text, text[: len(text) - cut] + other[:cut])))
+    assert sum(off) / len(off) < 0.06 and max(off) < 0.25
+
+
 def test_containment_and_merge(spark):
     rng = random.Random(9)
     whole = made_up_text(rng, 6000).split()

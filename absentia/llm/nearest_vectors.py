@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir, ship_package
+from ..session import ensure_checkpoint_dir, new_output_dir, ship_package
 
 PIVOTS = 32
 SAMPLE = 2_048  # vectors among which pivots are picked
@@ -26,16 +26,19 @@ STEP = 64  # candidates evaluated per query between two looks at the bounds
 
 
 def integer_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """vec_id and vector: each component x as floor(scale * x). Rows with a null or non-finite component are left out."""
+    """vec_id and vector: each component x as floor(scale * x).
+
+    Rows whose vector is null or holds a null or non-finite component are left out.
+    """
     x = F.col(vector_col).cast("array<double>")
     usable = x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     whole = F.transform(x, lambda v: F.floor(v * scale).cast("bigint"))
-    return vectors.filter(F.coalesce(usable, F.lit(False)) & F.col(id_col).isNotNull()).select(
+    return vectors.filter(F.coalesce(usable, F.lit(False))).select(
         F.col(id_col).cast("bigint").alias("vec_id"), whole.alias("vector")
     )
 
 
-def _matrix(column: pa.Array, size: int) -> np.ndarray:
+def vector_matrix(column: pa.Array, size: int) -> np.ndarray:
     """Vectors as rows; shorter ones end in zeros."""
     lengths = np.diff(column.offsets.to_numpy())
     flat = column.flatten().to_numpy(zero_copy_only=False)
@@ -45,10 +48,16 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
 
 
 def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Candidates with the component that brings them all to the length of the longest."""
     x = vectors.astype(np.float64)
     return np.column_stack([x, np.sqrt(np.maximum(0.0, longest - (x * x).sum(1)))])
 
 
+def _query_table(queries: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Distances of the queries to the pivots. Queries have nothing in the extra component, so it adds no score."""
+    return _distances(np.column_stack([queries.astype(np.float64), np.zeros(len(queries))]), pivots)
+
+
 def _distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     square = (x * x).sum(1)[:, None] + (pivots * pivots).sum(1) - 2 * x @ pivots.T
     return np.sqrt(np.maximum(0.0, square))
@@ -64,8 +73,11 @@ def pick_pivots(sample: np.ndarray, count: int = PIVOTS) -> np.ndarray:
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((ids, -scores))[:k]
-    return scores[order], ids[order]
+    """The k highest scores, smaller ids first among equals; an id counts once per score."""
+    order = np.lexsort((ids, -scores))
+    scores, ids = scores[order], ids[order]
+    new = np.append(True, (scores[1:] != scores[:-1]) | (ids[1:] != ids[:-1]))[: len(ids)]
+    return scores[new][:k], ids[new][:k]
 
 
 def _search(queries, size: int, k: int, longest: float):
@@ -79,7 +91,7 @@ def _search(queries, size: int, k: int, longest: float):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            names, vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"], size)
+            names, vectors = batch["vec_id"].to_numpy(), vector_matrix(batch["vector"], size)
             table = batch["distances"].flatten().to_numpy().reshape(len(names), -1)
             for q in range(len(own)):
                 bound = np.abs(table[:, 0] - own_table[q, 0])
@@ -118,17 +130,20 @@ def highest_inner_products(
     are exact. ``is_query`` is a condition on vec_id that marks the queries; all
     other vectors are candidates for each of them, other queries too. Queries
     are sent to the tasks in blocks of about ``QUERY_BLOCK``, one pass over the
-    table for each, so memory does not grow with their number.
+    table for each. A block's matches are written before the next block is
+    fetched, so memory does not grow with the number of queries.
 
     Returns query_id, rank (from 1), vec_id and score, ties by smaller vec_id;
     fewer than ``k`` rows if there are fewer candidates. Null vectors and those
     with null or non-finite components take no part. Shorter vectors count as
-    ending in zeros. Other columns are ignored.
+    ending in zeros. Rows that repeat an id and its vector count once; several
+    vectors under one id all take part, and an id may then occur with several
+    scores. Rows without an id are left out. Other columns are ignored.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
-    rows = integer_vectors(vectors, id_col, vector_col, scale)
+    rows = integer_vectors(vectors, id_col, vector_col, scale).filter("vec_id is not null")
     square = F.aggregate("vector", F.lit(0.0), lambda s, v: s + v.cast("double") * v)
     facts = rows.agg(
         F.max(F.size("vector")).alias("size"), F.max(square).alias("longest"), F.count_if(F.expr(is_query)).alias("queries")
@@ -140,7 +155,7 @@ def highest_inner_products(
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = _distances(_lifted(_matrix(batch["vector"], size), longest), pivots)
+            table = _distances(_lifted(vector_matrix(batch["vector"], size), longest), pivots)
             starts = pa.array(np.arange(len(table) + 1) * table.shape[1], pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.ListArray.from_arrays(starts, pa.array(table.ravel()))], ["vec_id", "vector", "distances"]
@@ -148,20 +163,19 @@ def highest_inner_products(
 
     table = rows.mapInArrow(measure, "vec_id bigint, vector array<bigint>, distances array<double>").checkpoint()
     blocks = max(1, -(-facts["queries"] // QUERY_BLOCK))
-    found = None
+    folder = new_output_dir(spark, "best_matches")
+    schema = "query_id bigint, vec_id bigint, score bigint"
     for block in range(blocks):
-        own = table.filter(is_query).filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        own = own.combine_chunks().to_batches()
+        own = table.filter(is_query).filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).select("vec_id", "vector")
+        own = own.distinct().toArrow().combine_chunks().to_batches()
         if not own:
             continue
-        own = own[0]
-        queries = spark.sparkContext.broadcast(
-            (own["vec_id"].to_numpy(), _matrix(own["vector"], size), own["distances"].flatten().to_numpy().reshape(len(own), -1))
-        )
-        part = table.mapInArrow(_search(queries, size, k, longest), "query_id bigint, vec_id bigint, score bigint")
-        found = part if found is None else found.union(part)
-    if found is None:
-        found = spark.createDataFrame([], "query_id bigint, vec_id bigint, score bigint")
+        asked = vector_matrix(own[0]["vector"], size)
+        queries = spark.sparkContext.broadcast((own[0]["vec_id"].to_numpy(), asked, _query_table(asked, pivots)))
+        table.mapInArrow(_search(queries, size, k, longest), schema).write.mode("append").parquet(folder)
+        queries.destroy()
+    # A folder that got no file reads as empty, given the schema.
+    found = spark.createDataFrame([], schema) if not facts["queries"] else spark.read.schema(schema).parquet(folder).distinct()
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -37,6 +37,17 @@ def test_equals_brute_force_with_ties_and_odd_rows(spark):
     assert search(spark, rows, 10) == brute_force(rows, 10)
 
 
+def test_vectors_of_unequal_length_and_repeated_rows(spark):
+    """Half of the vectors are ten times as long as the others; some rows, queries too, occur many times."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(500):
+        x = [rng.gauss(0, 1) for _ in range(8)]
+        length = math.sqrt(sum(v * v for v in x)) * (1 if i % 2 else 10)
+        rows.append((i, [v / length for v in x], None))
+    assert search(spark, rows + rows[:40] * 15, 10) == brute_force(rows, 10)
+
+
 def test_fewer_candidates_than_asked_for(spark):
     rows = [(0, [1.0, 2.0], None), (1, [0.5, 0.5], None), (2, [-1.0, 0.0], None)]
     assert search(spark, rows, 10) == brute_force(rows, 10)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .columns import FEATURE_COLUMNS, LABEL, LOG_LABEL
+from .columns import LABEL, LOG_LABEL
 
 TRAIN_LAST_SEASON = 2018
 VALIDATION_LAST_SEASON = 2021
@@ -51,10 +51,10 @@ def label_and_split(
     train_last: int = TRAIN_LAST_SEASON,
     validation_last: int = VALIDATION_LAST_SEASON,
 ) -> DataFrame:
-    """Feature rows whose player has a row for the next season, labelled and split."""
+    """Feature rows whose player has a row for the next season, labelled and split; further columns stay."""
     nxt = with_next_row(features).filter(F.col("has_next_season"))
     return nxt.select(
-        *FEATURE_COLUMNS,
+        *features.columns,
         F.col("next_row_days").alias(LABEL),
         log_days(F.col("next_row_days")).alias(LOG_LABEL),
         split_of(F.col("season_id"), train_last, validation_last).alias("split"),

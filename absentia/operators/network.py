@@ -152,15 +152,29 @@ def _sigmoid(z):
     return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
-def forward(net: Network, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """prob and log_days for a batch of input rows (no dropout)."""
-    h1 = _relu(x @ net.weights["trunk1"].T + net.biases["trunk1"])
-    h2 = _relu(h1 @ net.weights["trunk2"].T + net.biases["trunk2"])
+def first_layer(net: Network, x: np.ndarray) -> np.ndarray:
+    """The first layer's weighted sums, before its activation."""
+    return x @ net.weights["trunk1"].T + net.biases["trunk1"]
+
+
+def from_first_layer(net: Network, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """prob and log_days from the first layer's sums (no dropout)."""
+    h2 = _relu(_relu(sums) @ net.weights["trunk2"].T + net.biases["trunk2"])
     z = h2 @ net.weights["prob_head"].T[:, 0] + net.biases["prob_head"][0]
     log_days = h2 @ net.weights["days_head"].T[:, 0] + net.biases["days_head"][0]
     return _sigmoid(z), log_days
 
 
+def forward(net: Network, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """prob and log_days for a batch of input rows (no dropout)."""
+    return from_first_layer(net, first_layer(net, x))
+
+
+def days(prob: np.ndarray, log_days: np.ndarray) -> np.ndarray:
+    """Predicted days, unclipped."""
+    return np.expm1(prob * log_days)
+
+
 def loss_and_gradient(
     net: Network, x: np.ndarray, t: np.ndarray, y_log: np.ndarray, reg_weight: float, rng=None
 ) -> tuple[float, np.ndarray]:

@@ -17,13 +17,28 @@ from .columns import COUNTERS, KEYS
 MAX_GROUP_DAYS = 365.0
 
 
+def one_profile_each(profiles: DataFrame) -> DataFrame:
+    """The profiles, with a check in the plan: a repeated player_id stops the job and is named in the error.
+
+    A second profile would double the player's season rows. Rows are gathered by
+    player, as the join with the profiles needs them anyway.
+    """
+    rest = [c for c in profiles.columns if c != "player_id"]
+    each = profiles.filter(F.col("player_id").isNotNull()).groupBy("player_id").agg(
+        *[F.first(c).alias(c) for c in rest], F.count(F.lit(1)).alias("_profiles")
+    )
+    message = F.concat(F.lit("player_profiles holds player_id "), F.col("player_id"), F.lit(" more than once"))
+    return each.filter(F.when(F.col("_profiles") == 1, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))).drop("_profiles")
+
+
 def player_season_panel(
     clean_performances: DataFrame, clean_profiles: DataFrame, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """Counters summed per (player_id, season_id), with group, height and age from the profile.
 
     Sums skip nulls and read 0 when every value is null. Players without a
-    profile keep their rows with null profile columns.
+    profile keep their rows with null profile columns; two profiles for one
+    player are an error.
     """
     sums = clean_performances.groupBy(*KEYS).agg(
         *[
@@ -32,7 +47,7 @@ def player_season_panel(
         ]
     )
     profile = clean_profiles.select("player_id", "date_of_birth", "position_group", "height", *carry)
-    joined = sums.join(profile, "player_id", "left")
+    joined = sums.join(one_profile_each(profile), "player_id", "left")
     return joined.select(
         *KEYS,
         *COUNTERS,

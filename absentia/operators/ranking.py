@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
+FEW_VALUES = 200_000  # ranks that are broadcast, some 10 MB at most
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -80,7 +81,9 @@ def average_ranks(
     Rows are first combined to one row per distinct value and group (a
     map-side combined count, so a value held by most rows is one row), the
     running counts are computed over that table, and the rank is joined back.
-    Null values get a null rank.
+    Columns where a few values hold most rows have few distinct ones: up to
+    ``FEW_VALUES`` ranks are broadcast, so a value that most rows share is not
+    gathered in one task. Null values get a null rank.
     """
     n = _partition_count(df, partitions)
     counts = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
@@ -97,4 +100,4 @@ def average_ranks(
         value,
         (F.col("_offset") + F.col("_before") + (F.col("_c") + 1) / 2.0).cast("double").alias(out),
     )
-    return df.join(ranks, [*by, value], "left")
+    return df.join(F.broadcast(ranks) if tagged.count() <= FEW_VALUES else ranks, [*by, value], "left")

@@ -53,7 +53,9 @@ def score_feature_table(
 ) -> DataFrame:
     """Score every player-season, attach a risk level, write the predictions keyed by player and season."""
     output = output or new_output_dir(spark, "predictions")
-    scored = with_risk(predict_zero_inflated(spark, root, model_version))
+    ensure_checkpoint_dir(spark)
+    # The write cuts its rows into ranges by a first look at them; without a checkpoint that would score them twice.
+    scored = with_risk(predict_zero_inflated(spark, root, model_version)).checkpoint()
     write_parquet(scored, output, partition_by=("season_id",), cluster_by=("player_id",))
     return read_back(spark, output, [*KEYS, "predicted_days_missed", "risk_level"])
 
@@ -107,7 +109,8 @@ def top_risk_fraction(
     return ranked.filter(F.col("rank") <= k).select(*KEYS, "predicted_days", "rank")
 
 
-def _scored_training(spark: SparkSession, root: str, model_version: str) -> DataFrame:
+def scored_training(spark: SparkSession, root: str, model_version: str = MODEL_VERSION) -> DataFrame:
+    """Labelled rows of all splits with the saved network's prob, log_days, score and predicted_days."""
     net = saved_network(spark, root, model_version)
     training = FeaturePipeline(spark, root).training
     return score_rows(spark, training, net, [*KEYS, "split", LABEL, LOG_LABEL])
@@ -117,7 +120,7 @@ def two_part_loss(
     spark: SparkSession, root: str, reg_weight: float = 1.0, model_version: str = MODEL_VERSION
 ) -> DataFrame:
     """Per split: cross-entropy on any absence plus weighted absolute log-day error on positive rows."""
-    scored = _scored_training(spark, root, model_version)
+    scored = scored_training(spark, root, model_version)
     t = (F.col(LABEL) > 0).cast("double")
     # ln of 0 is null in Spark; greatest() then picks the -100 bound.
     log_p = F.greatest(F.ln(F.col("prob")), F.lit(-100.0))
@@ -134,7 +137,7 @@ def two_part_loss(
 
 def network_split_metrics(spark: SparkSession, root: str, model_version: str = MODEL_VERSION) -> DataFrame:
     """Per split: MAE, Spearman and top-decile capture of the saved network (predictions clipped at 0)."""
-    scored = _scored_training(spark, root, model_version).withColumn(
+    scored = scored_training(spark, root, model_version).withColumn(
         "_p", F.greatest(F.col("predicted_days"), F.lit(0.0))
     )
     return metric_table(scored, LABEL, "_p", by=("split",))

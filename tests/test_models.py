@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from absentia.operators import models
 from absentia.operators import network as nn
-from absentia.operators.training import TrainConfig, fit_network
+from absentia.operators.training import TrainConfig, fit_network, fit_networks
 from absentia.operators.vectorize import FeatureSlot
 
 
@@ -70,6 +70,20 @@ def test_training_lowers_loss_and_round_trips(spark, tmp_path):
     assert np.allclose(a[0], b[0]) and np.allclose(a[1], b[1])
 
 
+def test_networks_trained_side_by_side_equal_separate_fits(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, 2010 + i % 3, rng.normal(size=6).tolist(), float(i % 2), rng.random() if i % 2 else None) for i in range(900)]
+    df = spark.createDataFrame(rows, "player_id bigint, season_id int, features array<double>, t double, y double")
+    configs = [TrainConfig(epochs=2, batch_size=64, learning_rate=lr, reg_weight=reg, syncs_per_epoch=2)
+               for lr, reg in ((1e-2, 1.0), (3e-3, 2.0), (1e-2, 0.5))]
+    together = fit_networks(spark, df, _small_net(), configs, partitions=3)
+    for cfg, (net, history) in zip(configs, together):
+        alone, own_history = fit_network(spark, df, _small_net(), cfg, partitions=3)
+        assert np.allclose(net.flat(), alone.flat(), rtol=1e-9, atol=1e-12)
+        assert [h["batches"] for h in history] == [h["batches"] for h in own_history]
+        assert np.allclose([h["mean_loss"] for h in history], [h["mean_loss"] for h in own_history])
+
+
 def test_scoring_matches_numpy(spark):
     rng = np.random.default_rng(9)
     net = _small_net(seed=3)

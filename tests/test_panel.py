@@ -4,7 +4,10 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from absentia.operators.columns import COUNTERS
+from absentia.operators.panel import player_season_panel
 from absentia.plans.features import build_feature_table, build_training_table
 
 PROFILES = [
@@ -81,3 +84,15 @@ def test_labels(spark, panel_root, tmp_path):
     rows = build_training_table(spark, panel_root, str(tmp_path / "training")).orderBy("player_id", "season_id")
     got = [(r.player_id, r.season_id, r.next_season_days) for r in rows.collect()]
     assert got == [(e[0], e[1], e[7]) for e in EXPECTED if e[7] is not None]
+
+
+def test_a_repeated_profile_stops_the_job_and_is_named(spark):
+    seasons = spark.createDataFrame([(7, 2019, 3)], "player_id bigint, season_id int, n bigint").select(
+        "player_id", "season_id", *[F.col("n").alias(c) for c in COUNTERS]
+    )
+    schema = "player_id bigint, date_of_birth date, position_group string, height double"
+    profiles = [(7, None, "Attack", 180.0), (8, None, None, None), (None, None, None, None), (None, None, None, None)]
+    rows = player_season_panel(seasons, spark.createDataFrame(profiles, schema)).collect()
+    assert [(r.player_id, r.position_group) for r in rows] == [(7, "Attack")]
+    with pytest.raises(Exception, match="player_id 8 more than once"):
+        player_season_panel(seasons, spark.createDataFrame([*profiles, (8, None, "Attack", None)], schema)).collect()

@@ -10,6 +10,7 @@ for columns with very many distinct values.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -111,6 +112,26 @@ def null_counts(df: DataFrame, name_col: str = "column_name") -> DataFrame:
     return _unpivot(row, columns, fields, name_col)
 
 
+def column_profile(df: DataFrame, name_col: str = "column_name") -> DataFrame:
+    """Rows, nulls and exact number of distinct non-null values of every column.
+
+    Each column is counted on its own: a columnar source is read column by
+    column, and only one row per task and distinct value is shuffled, instead of
+    a copy of every row for every column. Texts are compared exactly.
+    """
+    parts = []
+    for c in df.columns:
+        values = df.groupBy(F.col(c).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(
+            values.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                F.count("v").alias("distinct_values"),
+            ).select(F.lit(c).alias(name_col), "rows", "nulls", "distinct_values")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Sample Pearson r of every ordered pair, over rows where both values are non-null.
 

@@ -86,6 +86,27 @@ def rejected_requests(requests: DataFrame, keep: tuple[str, ...] = ("request_id"
     return with_document(requests).filter(~F.col("_is_object")).select(*keep, "payload")
 
 
+def field_status(doc: Column, name: str, categories: list[str] | None = None) -> Column:
+    """What a request sends for a field: absent, null, numeric_text, unusable or (null) a proper value.
+
+    A numeric field takes a JSON number, or less properly a text that holds one.
+    With ``categories``, the field takes a text that equals one of them exactly.
+    """
+    value = _field(doc, name)
+    kind = _json_type(value)
+    text = F.try_variant_get(value, "$", "string")
+    if categories is None:
+        proper = kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")
+        readable = (kind == "STRING") & parse_decimal_text(text).isNotNull()
+    else:
+        proper, readable = (kind == "STRING") & text.isin(categories), F.lit(False)
+    return (
+        F.when(value.isNull(), "absent")
+        .when(kind == "VOID", "nulls")
+        .when(~proper, F.when(readable, "numeric_text").otherwise("unusable"))
+    )
+
+
 def response_json(days: Column, level: Column) -> Column:
     """{"predicted_days_missed": days, "risk_level": level}, nulls written as JSON null."""
     return F.to_json(

@@ -1,20 +1,12 @@
 """Near-duplicate documents: banded MinHash candidates, Bayesian pruning, exact verification.
 
-The steps, each a Spark job over all documents:
-
-1. Every text becomes its set of word shingles, a digest of that set and a
-   MinHash signature. Documents with equal sets form one class at once, so a
-   huge group of copies is one row from here on.
-2. Signatures are cut into bands; classes that share a band are candidates.
-   Every member of a shared band is compared with one member picked at random
-   per band, so the work is linear in the size of a band. Signatures are
-   compared batch by batch, and a pair is dropped as soon as the posterior
-   chance that it reaches the threshold falls below ``miss``. Survivors are
-   verified on their full shingle sets.
-3. A band whose members still fall into several groups may hold links that the
-   picked member did not show. There, all pairs across groups are compared,
-   block by block, with the same pruning and the same exact verification; a
-   block reports only links that join two groups.
+Every text becomes its set of word shingles, a digest of that set and a MinHash
+signature. Documents with equal sets form one class at once, so a huge group of
+copies is one row from here on. Signatures are cut into bands; classes that share
+a band are candidates. Their signatures are compared batch by batch, and a pair is
+dropped as soon as the posterior chance that it reaches the threshold falls below
+``miss``. Survivors are verified on their full shingle sets (see
+:mod:`.similar_groups`, which also deals with large bands).
 """
 
 from __future__ import annotations
@@ -28,12 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, ship_package
-from .links import connected_groups
-from .words import hash_runs, hash_words, mix, text_slices
+from .id_filter import id_filter
+from .similar_groups import shingle_sets, similar_groups
+from .words import mix, text_slices
 
 BATCH = 16  # signature values compared per pruning step
-BLOCK = 256  # classes of one band compared in one task at a time
-_EMPTY = np.zeros(0, np.uint64)
 
 
 def band_count(rows: int, percent: int, miss: float) -> int:
@@ -61,19 +52,6 @@ def least_matches(size: int, percent: int, miss: float) -> list[tuple[int, int]]
     return steps
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """Sorted distinct shingle hashes of each text; a text of fewer words is one shingle."""
-    words, counts, *_ = hash_words(texts, lower=True)
-    runs = hash_runs(words, width)
-    for a, b in zip(counts[:-1], counts[1:]):
-        if b - a >= width:
-            yield np.unique(runs[a : b - width + 1])
-        elif b > a:
-            yield hash_runs(words[a:b], int(b - a))
-        else:
-            yield _EMPTY
-
-
 def _sign(width: int, size: int, rows: int):
     rng = np.random.default_rng(7)
     factor = rng.integers(0, 1 << 31, size, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -118,130 +96,24 @@ def _sign(width: int, size: int, rows: int):
     return run
 
 
-def _signatures(column: pa.Array) -> np.ndarray:
-    data = b"".join(column.to_pylist())
-    return np.frombuffer(data, np.uint32).reshape(len(column), -1)
-
-
-def _prune(steps: list[tuple[int, int]]):
-    """Keep pairs of signatures that may still reach the threshold."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            left, right = _signatures(batch["left_signature"]), _signatures(batch["right_signature"])
-            live, matches, done = np.arange(len(left)), np.zeros(len(left), np.int64), 0
-            for n, least in steps:
-                matches[live] += (left[live, done:n] == right[live, done:n]).sum(1)
-                live, done = live[matches[live] >= least], n
-            yield batch.select(["a", "b"]).take(pa.array(live))
-
-    return run
-
-
-def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)) or not len(a):
-        return False
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= percent * (len(a) + len(b) - both)
+class MatchingValues:
+    """Pairs of signatures that may still reach the threshold after each batch of values."""
 
+    def __init__(self, steps: list[tuple[int, int]]):
+        self.steps = steps
 
-def _verify(width: int, percent: int):
-    """Keep pairs whose full shingle sets reach the threshold."""
+    def load(self, sketches: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(sketches.to_pylist()), np.uint32).reshape(len(sketches), -1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, kept = None, _EMPTY
-        for batch in batches:
-            for part in text_slices(batch["a_text"]):
-                part = batch.slice(part.start, part.stop - part.start)
-                good, ids, texts = [], part["b"].to_pylist(), part["b_text"]
-                for i, own in enumerate(shingle_sets(part["a_text"], width)):
-                    if ids[i] != last:  # rows of one picked member mostly follow each other
-                        last, kept = ids[i], next(shingle_sets(texts.slice(i, 1), width))
-                    good.append(_similar(own, kept, percent))
-                yield part.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    return run
-
-
-def _cross_pairs(group: np.ndarray, signature: np.ndarray, steps: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """Pairs of different groups within a block that survive the pruning."""
-    for i in range(len(group) - 1):
-        live = i + 1 + np.flatnonzero(group[i + 1 :] != group[i])
-        matches, done = np.zeros(len(group), np.int64), 0
-        for n, least in steps:
+    def alive(self, left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
+        left = np.broadcast_to(left, right.shape)
+        live, matches, done = np.arange(len(right)), np.zeros(len(right), np.int64), 0
+        for n, least in self.steps:
+            matches[live] += (left[live, done:n] == right[live, done:n]).sum(1)
+            live, done = live[matches[live] >= least], n
             if not len(live):
                 break
-            matches[live] += (signature[live, done:n] == signature[i, done:n]).sum(1)
-            live, done = live[matches[live] >= least], n
-        yield from ((i, int(j)) for j in live)
-
-
-def _flag(steps: list[tuple[int, int]]):
-    def run(table: pa.Table) -> pa.Table:
-        group = table["root"].to_numpy()
-        pairs = list(_cross_pairs(group, _signatures(table["signature"].combine_chunks()), steps))
-        rows = np.unique(np.array(pairs, np.int64).ravel())
-        return table.select(["cell", "doc_id", "root", "signature"]).take(pa.array(rows))
-
-    return run
-
-
-def _join_groups(steps: list[tuple[int, int]], width: int, percent: int):
-    """Links between different groups of one block; as many as it takes to join them."""
-
-    def run(table: pa.Table) -> pa.Table:
-        ids, group = table["doc_id"].to_pylist(), table["root"].to_numpy().copy()
-        signature = _signatures(table["signature"].combine_chunks())
-        sets = [s for c in table["text"].chunks for s in shingle_sets(c, width)]
-        found = []
-        for i, j in _cross_pairs(group.copy(), signature, steps):
-            if group[i] != group[j] and _similar(sets[i], sets[j], percent):
-                found.append((ids[i], ids[j]))
-                group[group == group[j]] = group[i]
-        return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
-
-    return run
-
-
-def _cells(mixed: DataFrame) -> DataFrame:
-    """Spread each band over blocks so that every pair across groups meets in one of them.
-
-    Members of the band's main group are compared with all others, not among
-    themselves. ``mixed`` has key, doc_id, root, main, n_main and n_rest.
-    """
-    blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
-    own = F.when(F.col("is_main"), blocks("n_main")).otherwise(blocks("n_rest"))
-    rows = mixed.withColumn("is_main", F.col("root") == F.col("main"))
-    rows = rows.withColumn("own", F.pmod(F.xxhash64("doc_id"), own).cast("int"))
-    cell = lambda kind, i, j: F.xxhash64("key", F.lit(kind), i, j)
-    across = F.when(
-        F.col("is_main"), F.transform(F.sequence(F.lit(0), blocks("n_rest") - 1), lambda j: cell("across", F.col("own"), j))
-    ).otherwise(F.transform(F.sequence(F.lit(0), blocks("n_main") - 1), lambda i: cell("across", i, F.col("own"))))
-    among = F.when(F.col("is_main"), F.array().cast("array<bigint>")).otherwise(
-        F.transform(
-            F.sequence(F.lit(0), blocks("n_rest") - 1),
-            lambda j: cell("among", F.least("own", j), F.greatest("own", j)),
-        )
-    )
-    return rows.select("doc_id", "root", F.explode(F.concat(across, among)).alias("cell"))
-
-
-def _with_roots(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs a, b with the group that each of them is in so far (itself if none)."""
-    for name in ("a", "b"):
-        root = groups.select(F.col("id").alias(name), F.col("root").alias(f"{name}_root"))
-        pairs = pairs.join(root, name, "left").withColumn(f"{name}_root", F.coalesce(f"{name}_root", name))
-    return pairs
-
-
-def _merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups after further links between their members."""
-    if links.isEmpty():
-        return groups
-    bridges = _with_roots(links, groups).select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
-    return connected_groups(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).union(bridges))
+        return live
 
 
 def near_duplicates(
@@ -283,7 +155,7 @@ def near_duplicates(
     heads = (
         signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
-        .select("doc_id", "n_shingles", "signature", "bands")
+        .select("doc_id", F.col("n_shingles").alias("n"), F.col("signature").alias("sketch"), "bands")
         .checkpoint()
     )
 
@@ -295,54 +167,7 @@ def near_duplicates(
         .select("key", "n", F.col("pick").bitwiseXOR(F.col("key")).alias("pick"))
     )
     shared = members.join(picked, "key").checkpoint()
-    pairs = shared.filter("doc_id <> pick").select(F.col("doc_id").alias("a"), F.col("pick").alias("b")).distinct()
-    left = heads.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("signature").alias("left_signature"))
-    right = heads.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("signature").alias("right_signature"))
-    likely = (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .select("a", "b", "left_signature", "right_signature")
-        .mapInArrow(_prune(steps), "a bigint, b bigint")
-        .checkpoint()
-    )
-    text_of = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(text_of("a"), "a").join(text_of("b"), "b").select("a", "b", "a_text", "b_text")
-        return both.mapInArrow(_verify(width, percent), "a bigint, b bigint").checkpoint()
-
-    # One link for each document settles most groups. After that, texts travel only for
-    # pairs that still lie in two groups, not for every pair within a large one.
-    groups = connected_groups(verified(likely.groupBy("a").agg(F.min("b").alias("b"))))
-    apart = _with_roots(likely, groups).filter("a_root <> b_root").select("a", "b")
-    groups = _merge_groups(groups, verified(apart))
-
-    # Bands of two members are settled; larger ones may hide links between groups.
-    placed = (
-        shared.filter("n > 2")
-        .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        .withColumn("root", F.coalesce("root", "doc_id"))
-    )
-    main = (
-        placed.groupBy("key", "root")
-        .agg(F.count("*").alias("m"))
-        .groupBy("key")
-        .agg(F.max_by("root", F.struct("m", "root")).alias("main"), F.max("m").alias("n_main"), F.sum("m").alias("n_all"))
-        .filter("n_all > n_main")
-        .select("key", "main", "n_main", (F.col("n_all") - F.col("n_main")).alias("n_rest"))
-    )
-    mixed = _cells(placed.join(main, "key")).join(heads.select("doc_id", "signature"), "doc_id")
-    block = "cell bigint, doc_id bigint, root bigint, signature binary"
-    more = (
-        mixed.groupBy("cell")
-        .applyInArrow(_flag(steps), block)
-        .join(texts, "doc_id")
-        .groupBy("cell")
-        .applyInArrow(_join_groups(steps, width, percent), "a bigint, b bigint")
-        .checkpoint()
-    )
-    groups = _merge_groups(groups, more)
+    groups = similar_groups(texts, heads, shared, MatchingValues(steps), width, percent)
 
     answer = classes.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         *equal, F.coalesce("root", "first_id").alias("component")
@@ -362,7 +187,12 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     words have no near-duplicates and stay.
     """
     lost = near_duplicates(docs, id_col, text_col, **options).filter("not kept").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(lost, id_col, "left_anti").dropDuplicates([id_col, text_col])
+    lost = lost.checkpoint()
+    repeated = docs.groupBy(id_col).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(id_col)
+    # Rows whose id is neither lost nor repeated stay as they are and need no shuffle.
+    doubtful = id_filter(lost.union(repeated))(id_col)
+    rest = docs.filter(doubtful).join(lost, id_col, "left_anti").dropDuplicates([id_col, text_col])
+    return docs.filter(~doubtful).unionByName(rest)
 
 
 def near_duplicate_documents(spark, sf_dir: str) -> DataFrame:

@@ -4,36 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 BITS_PER_ID = 8
-MOST_BITS = 1 << 28  # 32 MB
+MOST_BITS = 1 << 26  # a million 64-bit words
 
 
-def id_filter(ids: DataFrame) -> Callable[[str], Column]:
-    """A condition on an id column that is true for all ids in ``ids`` and for few others.
+def id_filter(ids: DataFrame) -> Callable[..., DataFrame]:
+    """A function that takes out of a table the rows whose id is surely not in ``ids``.
 
-    ``ids`` has one column. Large rows whose id cannot be in a join are so kept
-    out of its shuffle. The bitmap grows with the number of ids up to 32 MB; with
-    more than some 30 million of them it lets more rows through, and loses none.
+    ``ids`` has one column. The function takes a table, the name of its id
+    column and ``listed``: true keeps all rows whose id is listed and few others,
+    false keeps exactly the rest. So large rows that a join cannot need stay out
+    of its shuffle. The bitmap is broadcast and grows with the number of ids up
+    to a million words; with more than some eight million ids it lets more rows
+    through, and loses none. A null id is an id like any other.
     """
-    spark = ids.sparkSession
     name = ids.columns[0]
-    bits = 1 << min(MOST_BITS.bit_length() - 1, max(16, (BITS_PER_ID * ids.count()).bit_length()))
+    bits = min(MOST_BITS, max(1 << 16, 1 << (BITS_PER_ID * ids.count()).bit_length()))
     slot = lambda column: F.pmod(F.xxhash64(column), F.lit(bits))
-    word = F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT)))")
-    words = ids.select(slot(name).alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("at")).agg(word.alias("word")).toArrow()
-    bitmap = np.zeros(bits // 64, np.int64)
-    bitmap[words["at"].to_numpy()] = words["word"].to_numpy()
-    shared = spark.sparkContext.broadcast(bitmap.view(np.uint8))
-
-    @pandas_udf("boolean")
-    def listed(slots: pd.Series) -> pd.Series:
-        at = slots.to_numpy(np.int64)
-        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
-
-    return lambda column: listed(slot(F.col(column)))
+    words = (
+        ids.select(slot(name).alias("slot"))
+        .groupBy(F.floor(F.col("slot") / 64).alias("_word_at"))
+        .agg(F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT)))").alias("_word"))
+        .checkpoint()
+    )
+
+    def apply(rows: DataFrame, column: str, listed: bool = True) -> DataFrame:
+        place = slot(rows[column])
+        hit = (F.floor(place / 64) == words["_word_at"]) & (F.getbit(words["_word"], F.pmod(place, F.lit(64)).cast("int")) == 1)
+        return rows.join(F.broadcast(words), hit, "left_semi" if listed else "left_anti")
+
+    return apply

@@ -99,6 +99,8 @@ def _sign(width: int, size: int, rows: int):
 class MatchingValues:
     """Pairs of signatures that may still reach the threshold after each batch of values."""
 
+    sharp = False
+
     def __init__(self, steps: list[tuple[int, int]]):
         self.steps = steps
 
@@ -190,9 +192,9 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     lost = lost.checkpoint()
     repeated = docs.groupBy(id_col).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(id_col)
     # Rows whose id is neither lost nor repeated stay as they are and need no shuffle.
-    doubtful = id_filter(lost.union(repeated))(id_col)
-    rest = docs.filter(doubtful).join(lost, id_col, "left_anti").dropDuplicates([id_col, text_col])
-    return docs.filter(~doubtful).unionByName(rest)
+    doubtful = id_filter(lost.union(repeated))
+    rest = doubtful(docs, id_col).join(lost, id_col, "left_anti").dropDuplicates([id_col, text_col])
+    return doubtful(docs, id_col, listed=False).unionByName(rest)
 
 
 def near_duplicate_documents(spark, sf_dir: str) -> DataFrame:

@@ -117,6 +117,8 @@ def _short_sketch(values: np.ndarray) -> bytes:
 class DifferingBits:
     """Pairs whose short sketches differ in no more bits than similar sets of their sizes may."""
 
+    sharp = True
+
     def __init__(self, percent: int):
         self.percent = percent
 

@@ -7,8 +7,8 @@ sketch), the steps that follow are the same:
    picked member, so the work is linear in the size of a bucket. A short sketch
    of each text rules most pairs out; the rest are verified on full shingle sets.
 2. A bucket whose members still fall into several groups may hold links that the
-   picked member did not show. There, all pairs across groups are compared, block
-   by block; a block reports only links that join two groups.
+   picked member did not show. There, the sketches of all pairs across groups are
+   compared, block by block, and the pairs that are left are verified too.
 """
 
 from __future__ import annotations
@@ -30,7 +30,12 @@ _EMPTY = np.zeros(0, np.uint64)
 
 
 class Pruning(Protocol):
-    """Tells from two texts' sketches and set sizes whether they may still be similar."""
+    """Tells from two texts' sketches and set sizes whether they may still be similar.
+
+    ``sharp`` says that few dissimilar pairs pass.
+    """
+
+    sharp: bool
 
     def load(self, sketches: pa.Array) -> np.ndarray:
         """Sketches as the rows of a matrix."""
@@ -123,6 +128,18 @@ def _join_groups(pruning: Pruning, width: int, percent: int):
     return run
 
 
+def _candidates(pruning: Pruning):
+    """Pairs of a block that lie in different groups and may be similar."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids = table["doc_id"].to_numpy()
+        pairs = np.array(list(_cross_pairs(table, pruning)), np.int64).reshape(-1, 2)
+        a, b = ids[pairs[:, 0]], ids[pairs[:, 1]]
+        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+    return run
+
+
 def _cells(mixed: DataFrame) -> DataFrame:
     """Spread each bucket over blocks so that every pair across groups meets in one of them.
 
@@ -187,7 +204,7 @@ def similar_groups(texts: DataFrame, heads: DataFrame, shared: DataFrame, prunin
         both = pairs
         for name in ("a", "b"):
             wanted = id_filter(pairs.select(name).distinct())
-            own = texts.filter(wanted("doc_id")).select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
+            own = wanted(texts, "doc_id").select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
             both = both.join(own, name)
         return both.select("a", "b", "a_text", "b_text").mapInArrow(_verify(width, percent), "a bigint, b bigint").checkpoint()
 
@@ -212,13 +229,16 @@ def similar_groups(texts: DataFrame, heads: DataFrame, shared: DataFrame, prunin
         .select("key", "main", "n_main", (F.col("n_all") - F.col("n_main")).alias("n_rest"))
     )
     mixed = _cells(placed.join(main, "key")).join(heads.select("doc_id", "n", "sketch"), "doc_id")
-    columns = ["cell", "doc_id", "root", "n", "sketch"]
-    flagged = mixed.select(columns).groupBy("cell").applyInArrow(
-        _flag(pruning), "cell bigint, doc_id bigint, root bigint, n bigint, sketch binary"
-    ).checkpoint()
+    blocks = mixed.select("cell", "doc_id", "root", "n", "sketch").groupBy("cell")
+    if pruning.sharp:
+        # Most pairs are found in many buckets; each is verified once.
+        hidden = blocks.applyInArrow(_candidates(pruning), "a bigint, b bigint").distinct()
+        return _merge_groups(groups, verified(hidden))
+    # Many pairs are left, of few texts: these travel once for each block, not for each pair.
+    flagged = blocks.applyInArrow(_flag(pruning), "cell bigint, doc_id bigint, root bigint, n bigint, sketch binary").checkpoint()
     wanted = id_filter(flagged.select("doc_id").distinct())
     more = (
-        flagged.join(texts.filter(wanted("doc_id")), "doc_id")
+        flagged.join(wanted(texts, "doc_id"), "doc_id")
         .groupBy("cell")
         .applyInArrow(_join_groups(pruning, width, percent), "a bigint, b bigint")
         .checkpoint()

@@ -1,11 +1,11 @@
 """Document fingerprints that allow comparing texts of very different length.
 
-A fingerprint keeps every shingle hash below a fixed fraction of the hash
-range. Which hashes are kept depends on the hash alone, so the fingerprints of
-parts can be merged, and the share of one text contained in another can be
-estimated however unequal they are. Texts of few shingles keep all of them;
-against a longer text only their hashes below the fraction count. All steps are
-DataFrame functions.
+A fingerprint keeps every shingle hash below a fixed share of the hash range,
+for texts of any length. Which hashes are kept depends on the hash alone, so the
+fingerprints of parts can be merged, and the share of one text contained in
+another can be estimated however unequal they are. A text none of whose hashes
+is that low keeps its lowest one, which still tells it from other texts. All
+steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -14,33 +14,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WIDTH = 5  # words in a shingle
-FRACTION = 2  # one hash in so many is kept; texts just above SHORT need about half to be compared well
-SHORT = 64  # texts of at most so many shingles keep all hashes
-_BOUND = -(1 << 63) + (1 << 64) // FRACTION
+KEPT = 0.5  # share of the hashes that is kept: more is more exact, and longer
+_HASHES = 1 << 32
 
 
-def fingerprint(text: Column) -> Column:
-    """The kept hashes of a text in ascending order, after the number of shingles if all are kept, else after -1.
+def _low(hashes: Column, kept: float) -> Column:
+    """The hashes below the bound, in ascending order, or the lowest one if there is none."""
+    below = lambda h: F.filter(h, lambda x: x < int(kept * _HASHES))
+    lowest = lambda h: F.when(F.size(h) > 0, F.array(F.array_min(h))).otherwise(h)
+    return F.array_sort(_let(hashes, lambda h: _let(below(h), lambda low: F.when(F.size(low) > 0, low).otherwise(lowest(h)))))
+
+
+def fingerprint(text: Column, kept: float = KEPT) -> Column:
+    """The kept 32-bit hashes of a text's shingles in ascending order.
 
     A shingle is ``WIDTH`` consecutive words (runs of anything but ASCII white
     space); a text of fewer words is one shingle, a text without words has
-    none. Null counts as empty.
+    none. Null counts as empty. ``kept`` is the share of hashes that is kept;
+    fingerprints can be compared if theirs is the same.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     hashed = F.transform(words, lambda w: F.xxhash64(w))
 
     def shingles(h: Column) -> Column:
-        run = lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(WIDTH)])
+        run = lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get(h, i + k) for k in range(WIDTH)]), 32)
         return F.when(F.size(h) == 0, F.array().cast("array<bigint>")).otherwise(
             F.transform(F.sequence(F.lit(0), F.greatest(F.size(h) - WIDTH, F.lit(0))), run)
         )
 
-    def keep(s: Column) -> Column:
-        few = F.size(s) <= SHORT
-        kept = F.when(few, s).otherwise(F.filter(s, lambda x: x < _BOUND))
-        return F.concat(F.array(F.when(few, F.size(s).cast("bigint")).otherwise(-1)), F.array_sort(F.array_distinct(kept)))
-
-    return _let(_let(hashed, shingles), keep)
+    return F.array_distinct(_low(_let(hashed, shingles), kept))
 
 
 def _let(value: Column, use) -> Column:
@@ -48,38 +50,25 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _pair(a: Column, b: Column, use) -> Column:
-    """``use`` on the hashes of both that can be compared: all if both texts keep all, else those below the fraction."""
-    tail = lambda x: F.slice(x, F.lit(2), F.size(x))
-    both = (a[0] >= 0) & (b[0] >= 0)
-    part = lambda x: F.when(both, tail(x)).otherwise(F.filter(tail(x), lambda h: h < _BOUND))
-    return _let(F.struct(part(a).alias("a"), part(b).alias("b")), lambda p: use(p["a"], p["b"]))
-
-
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of common shingles among all shingles of two texts (two empty texts: 1)."""
-
-    def share(x: Column, y: Column) -> Column:
-        common = F.size(F.array_intersect(x, y))
-        every = F.size(x) + F.size(y) - common
-        return F.when(every > 0, common / every).otherwise(F.when(a == b, 1.0).otherwise(0.0))
-
-    return _pair(a, b, share)
+    common = lambda n: F.coalesce(F.try_divide(n, F.size(a) + F.size(b) - n), F.lit(1.0))
+    return _let(F.size(F.array_intersect(a, b)), common)
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the first text's shingles that the second has too (0 if it has none to compare)."""
-    return _pair(a, b, lambda x, y: F.coalesce(F.try_divide(F.size(F.array_intersect(x, y)), F.size(x)), F.lit(0.0)))
+    """Estimated share of the first text's shingles that the second has too (0 if it has none)."""
+    return F.coalesce(F.try_divide(F.size(F.array_intersect(a, b)), F.size(a)), F.lit(0.0))
 
 
-def merge(a: Column, b: Column) -> Column:
+def merge(a: Column, b: Column, kept: float = KEPT) -> Column:
     """Fingerprint of two parts taken together (shingles across the seam are not in it)."""
-    tail = lambda x: F.filter(F.slice(x, F.lit(2), F.size(x)), lambda h: h < _BOUND)
-    return F.concat(F.array(F.lit(-1).cast("bigint")), F.array_sort(F.array_union(tail(a), tail(b))))
+    return _low(F.array_union(a, b), kept)
 
 
 def as_text(fingerprint: Column) -> Column:
-    return F.array_join(F.transform(fingerprint, lambda h: F.hex(h)), " ")
+    """The hashes as one text, in base64 of four bytes each."""
+    return F.base64(F.unhex(F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h), 8, "0")), "")))
 
 
 def with_next(docs: DataFrame, extra: dict[str, Column]) -> DataFrame:

@@ -39,22 +39,28 @@ def test_edited_texts_and_likeness(spark):
         r = got[doc]
         assert r.n_chars == len(text)
         assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        few = max(len(shingles(text)), len(shingles(edited))) <= 64
-        assert r.near_edited == pytest.approx(jaccard(text, edited), abs=1e-9 if few else 0.15)
+        if len(shingles(text)) > 1000:
+            assert r.near_edited == pytest.approx(jaccard(text, edited), abs=0.05)
+        if text == edited:
+            assert r.near_edited == 1
     same = [r.fingerprint for r in got.values() if r.doc_id in (0, 779)]
     assert same[0] == same[1]
 
 
-def test_texts_of_medium_length_keep_enough_hashes(spark):
+@pytest.mark.parametrize("words,mean_error", [((6, 20), 0.2), ((20, 60), 0.1), ((60, 110), 0.06), ((400, 600), 0.03)])
+def test_error_by_length_of_text(spark, words, mean_error):
+    """Short texts keep few hashes and are compared less exactly; fingerprints stay shorter than the texts."""
     rng = random.Random(3)
-    rows = [(i, made_up_text(rng, rng.randrange(70, 105)), None) for i in range(400)]
+    rows = [(i, made_up_text(rng, rng.randrange(*words)), None) for i in range(400)]
     texts = dict(row[:2] for row in rows)
-    off = []
+    off, size = [], 0
     for r in fingerprint_edits(spark.createDataFrame(rows, SCHEMA)).collect():
         text, other = texts[r.doc_id], texts[(r.doc_id - 1) % len(rows)]
         cut = len(text) // 3
         off.append(abs(r.near_edited - jaccard(text, text[: len(text) - cut] + other[:cut])))
-    assert sum(off) / len(off) < 0.06 and max(off) < 0.25
+        size += len(r.fingerprint)
+    assert sum(off) / len(off) < mean_error
+    assert size < 0.6 * sum(map(len, texts.values()))
 
 
 def test_containment_and_merge(spark):

@@ -28,8 +28,9 @@ from ..session import ensure_checkpoint_dir, ship_package
 from .similar_groups import shingle_sets, similar_groups
 from .words import mix, text_slices
 
-SHORT_BITS = 2048
+SHORT_BITS = 1024
 SHARD_PARTS = 2_000_000  # parts brought together in one task, about
+SMALL = 8  # sets under one key that are paired at once; similar sets share many keys, and each pair stays once
 ROUNDS = 8  # layouts tried for a set with many empty parts
 
 
@@ -185,7 +186,7 @@ def _deal(width: int, bands: Bands, shards: int):
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """Members of all keys that several sets of a shard share; sets that meet in pairs only are named once."""
+    """Sets of a shard that share a key: pairs if they are up to ``SMALL``, else all members with the key."""
     keys, names = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("keys", np.uint64), ("names", np.int64)))
     order = np.argsort(keys)
     keys, names = keys[order], names[order]
@@ -198,10 +199,22 @@ def _meet(table: pa.Table) -> pa.Table:
     keys, names = keys[new], names[new]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
     counts = np.diff(np.append(starts, len(keys)))
+    if len(starts):
+        # Similar texts meet under many keys. A key is named by its members, and each company of sets stays once.
+        company = np.add.reduceat(mix(names.view(np.uint64)), starts)
+        once = np.zeros(len(starts), bool)
+        once[np.unique(company, return_index=True)[1]] = True
+        keys, names = np.repeat(company, counts)[np.repeat(once, counts)], names[np.repeat(once, counts)]
+        counts = counts[once]
+        starts = np.cumsum(counts) - counts
     picks = np.repeat(names[starts], counts)
     counts = np.repeat(counts, counts)
-    many, two = counts > 2, (counts == 2) & (names != picks)
-    pairs = np.unique(np.column_stack([names[two], picks[two]]), axis=0)
+    many = counts > SMALL
+    pairs = [np.zeros((0, 2), np.int64)]
+    for step in range(1, SMALL):
+        both = (keys[step:] == keys[:-step]) & ~many[step:]
+        pairs.append(np.unique(np.column_stack([names[step:][both], names[:-step][both]]), axis=0))
+    pairs = np.unique(np.concatenate(pairs), axis=0)
     return pa.table(
         {
             "key": pa.array(np.append(keys[many].view(np.int64), np.zeros(len(pairs), np.int64))),
@@ -253,7 +266,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     ids = lambda name, out: classes.select(F.col("digest").alias(name), F.col("first_id").alias(out))
     shared = met.join(ids("name", "doc_id"), "name").join(ids("pick_name", "pick"), "pick_name")
-    shared = shared.select("key", "doc_id", "pick", "n").checkpoint()
+    shared = shared.select("key", "doc_id", "pick", "n").distinct().checkpoint()
     groups = similar_groups(texts, heads, shared, DifferingBits(percent), width, percent)
     answer = classes.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "digest", F.coalesce("root", "first_id").alias("component")

@@ -185,7 +185,8 @@ def similar_groups(texts: DataFrame, heads: DataFrame, shared: DataFrame, prunin
     ``texts`` has doc_id and text, ``heads`` doc_id, n (set size) and sketch for
     every distinct shingle set. ``shared`` has the members of every bucket: key,
     doc_id, pick (the picked member) and n (members; of a bucket of two, the row
-    of the picked one may be missing). Only texts of candidates are shuffled.
+    of the picked one may be missing). Candidate pairs bring only their own texts
+    to a shuffle.
     """
     pairs = shared.filter("doc_id <> pick").select(F.col("doc_id").alias("a"), F.col("pick").alias("b")).distinct()
     left = heads.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("left_sketch"))
@@ -235,10 +236,9 @@ def similar_groups(texts: DataFrame, heads: DataFrame, shared: DataFrame, prunin
         hidden = blocks.applyInArrow(_candidates(pruning), "a bigint, b bigint").distinct()
         return _merge_groups(groups, verified(hidden))
     # Many pairs are left, of few texts: these travel once for each block, not for each pair.
-    flagged = blocks.applyInArrow(_flag(pruning), "cell bigint, doc_id bigint, root bigint, n bigint, sketch binary").checkpoint()
-    wanted = id_filter(flagged.select("doc_id").distinct())
     more = (
-        flagged.join(wanted(texts, "doc_id"), "doc_id")
+        blocks.applyInArrow(_flag(pruning), "cell bigint, doc_id bigint, root bigint, n bigint, sketch binary")
+        .join(texts, "doc_id")
         .groupBy("cell")
         .applyInArrow(_join_groups(pruning, width, percent), "a bigint, b bigint")
         .checkpoint()

@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS_PER_ID = 8
-MOST_BITS = 1 << 26  # a million 64-bit words
+BITS = 1 << 26  # a million 64-bit words
 
 
 def id_filter(ids: DataFrame) -> Callable[..., DataFrame]:
@@ -17,18 +16,16 @@ def id_filter(ids: DataFrame) -> Callable[..., DataFrame]:
     ``ids`` has one column. The function takes a table, the name of its id
     column and ``listed``: true keeps all rows whose id is listed and few others,
     false keeps exactly the rest. So large rows that a join cannot need stay out
-    of its shuffle. The bitmap is broadcast and grows with the number of ids up
-    to a million words; with more than some eight million ids it lets more rows
-    through, and loses none. A null id is an id like any other.
+    of its shuffle. Only the bitmap's filled words are broadcast, a million at
+    most; with more than some ten million ids it lets more rows through, and
+    loses none. A null id is an id like any other; repeated ids do no harm.
     """
     name = ids.columns[0]
-    bits = min(MOST_BITS, max(1 << 16, 1 << (BITS_PER_ID * ids.count()).bit_length()))
-    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(bits))
+    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(BITS))
     words = (
         ids.select(slot(name).alias("slot"))
         .groupBy(F.floor(F.col("slot") / 64).alias("_word_at"))
         .agg(F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT)))").alias("_word"))
-        .checkpoint()
     )
 
     def apply(rows: DataFrame, column: str, listed: bool = True) -> DataFrame:

@@ -202,10 +202,10 @@ def similar_groups(texts: DataFrame, heads: DataFrame, shared: DataFrame, prunin
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
+        wanted = id_filter(pairs.select("a").union(pairs.select("b")))(texts, "doc_id")
         both = pairs
         for name in ("a", "b"):
-            wanted = id_filter(pairs.select(name).distinct())
-            own = wanted(texts, "doc_id").select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
+            own = wanted.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
             both = both.join(own, name)
         return both.select("a", "b", "a_text", "b_text").mapInArrow(_verify(width, percent), "a bigint, b bigint").checkpoint()
 

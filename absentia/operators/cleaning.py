@@ -76,12 +76,13 @@ def clean_injury_spells(
 
 
 def clean_performances(
-    performances: DataFrame, first_season: int = FIRST_SEASON, last_season: int = LAST_SEASON
+    performances: DataFrame, first_season: int = FIRST_SEASON, last_season: int = LAST_SEASON, carry: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Appearance rows of the season range where the player took the pitch; null goals read 0."""
+    """Appearance rows of the season range where the player took the pitch; null goals read 0, ``carry`` columns stay."""
     rows = with_season_id(performances.filter(F.col("nb_on_pitch") > 0)).select(
         "player_id",
         "season_id",
+        *carry,
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) if c == "goals" else F.col(c) for c in COUNTERS],
     )
     return rows.filter(_within(F.col("season_id"), F.lit(first_season), F.lit(last_season)))

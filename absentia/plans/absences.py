@@ -4,11 +4,13 @@
   counts twice.
 * ``recurrence_risk_lift`` - per injury group, predicted days after a season
   with a recurrence against those after a season with a single spell.
+* ``time_to_next_injury`` - how long players stay healthy after returning from
+  each kind of injury.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.columns import KEYS
@@ -19,10 +21,17 @@ from .pipeline import FeaturePipeline
 from .scoring import MODEL_VERSION, predict_zero_inflated, with_risk
 
 
+HEALTHY_DAYS = (30, 90, 180, 365)
+
+
+def _last_day() -> Column:
+    """Last day of a clean spell; one without an end lasts for its days missed, fractions dropped."""
+    return F.coalesce("end_date", F.date_add("from_date", F.col("days_missed").cast("int")))
+
+
 def merged_absences(spells: DataFrame) -> DataFrame:
-    """Periods of absence from clean spells; a spell without an end lasts for its days missed, fractions dropped."""
-    last_day = F.coalesce("end_date", F.date_add("from_date", F.col("days_missed").cast("int")))
-    dated = spells.select("player_id", F.col("from_date").alias("start_date"), last_day.alias("end_date"), "days_missed")
+    """Periods of absence from clean spells."""
+    dated = spells.select("player_id", F.col("from_date").alias("start_date"), _last_day().alias("end_date"), "days_missed")
     measures = {"spells": F.lit(1), "summed_days": F.col("days_missed")}
     periods = merge_intervals(dated, "player_id", "start_date", "end_date", measures)
     return periods.select(
@@ -72,9 +81,59 @@ def recurrence_risk_lift(
     return risk_lift(seasons, with_risk(predict_zero_inflated(spark, root, model_version)))
 
 
-# Reference SQL (DuckDB): the same periods from a running latest end over single spells.
-ABSENCE_PERIODS_SQL = sql.feature_sql(
-    """SELECT player_id, MIN(from_date) AS start_date, MAX(last_day) AS end_date,
+def healthy_stretches(spells: DataFrame, performances: DataFrame) -> DataFrame:
+    """Days from each return to the player's next absence: injury_group, length and injured.
+
+    A stretch that no absence ends is watched until 30 June after the player's
+    last season on the pitch (``injured`` is false), and left out if that is no
+    day later than the return. It counts once under each injury group among the
+    spells that end on the day of return.
+    """
+    in_order = Window.partitionBy("player_id").orderBy("start_date")  # disjoint periods: a row every other day at most
+    periods = merged_absences(spells).withColumn("next_start", F.lead("start_date").over(in_order))
+    last_seen = performances.groupBy("player_id").agg(F.make_date(F.max("season_id") + 1, F.lit(6), F.lit(30)).alias("seen_until"))
+    causes = spells.filter(_last_day() >= F.col("from_date")).select("player_id", _last_day().alias("end_date"), "injury_group").distinct()
+    return (
+        periods.join(last_seen, "player_id", "left")
+        .join(causes, ["player_id", "end_date"])
+        .select(
+            "injury_group",
+            F.datediff(F.coalesce("next_start", "seen_until"), "end_date").alias("length"),
+            F.col("next_start").isNotNull().alias("injured"),
+        )
+        .filter("length >= 1")
+    )
+
+
+def healthy_shares(stretches: DataFrame, days: tuple[int, ...] = HEALTHY_DAYS) -> DataFrame:
+    """Kaplan-Meier estimate, per injury group, of the share still healthy after each of ``days``.
+
+    Stretches are counted per group and length first, so the running number at
+    risk is taken over one row per length.
+    """
+    lengths = stretches.groupBy("injury_group", "length").agg(F.count(F.lit(1)).alias("n"), F.count_if("injured").alias("hurt"))
+    longest_first = Window.partitionBy("injury_group").orderBy(F.col("length").desc())
+    steps = lengths.withColumn("stays", 1 - F.col("hurt") / F.sum("n").over(longest_first))
+    within = F.col("length") <= F.col("day")
+    return (
+        steps.withColumn("day", F.explode(F.array(*[F.lit(d) for d in days])))
+        .groupBy("injury_group", "day")
+        .agg(
+            F.sum("n").alias("stretches"),
+            F.sum(F.when(within, F.col("hurt")).otherwise(0)).alias("injured"),
+            F.product(F.when(within, F.col("stays")).otherwise(1.0)).alias("healthy_share"),
+        )
+    )
+
+
+def time_to_next_injury(spark: SparkSession, root: str) -> DataFrame:
+    """How many players are still healthy 30, 90, 180 and 365 days after returning from each kind of injury?"""
+    pipeline = FeaturePipeline(spark, root)
+    return healthy_shares(healthy_stretches(pipeline.spells, pipeline.performances))
+
+
+# The same periods in SQL, from a running latest end over single spells.
+_PERIODS = """SELECT player_id, MIN(from_date) AS start_date, MAX(last_day) AS end_date,
        (MAX(last_day) - MIN(from_date))::INT AS days, COUNT(*) AS spells, SUM(days_missed) AS summed_days
 FROM (
   SELECT *, SUM((latest IS NULL OR from_date > latest)::INT)
@@ -88,6 +147,27 @@ FROM (
   )
 )
 GROUP BY player_id, period"""
+
+# Reference SQL (DuckDB) for the periods, and for the shares with the number at risk counted anew for each length.
+ABSENCE_PERIODS_SQL = sql.feature_sql(_PERIODS)
+TIME_TO_NEXT_INJURY_SQL = sql.feature_sql(
+    f""", periods AS ({_PERIODS}),
+ends AS (SELECT p.player_id, p.end_date,
+    (SELECT MIN(start_date) FROM periods q WHERE q.player_id = p.player_id AND q.start_date > p.end_date) AS next_start,
+    (SELECT make_date(MAX(season_id) + 1, 6, 30) FROM perf f WHERE f.player_id = p.player_id) AS seen_until
+  FROM periods p),
+stretches AS (SELECT DISTINCT s.injury_group, e.player_id, e.end_date,
+    COALESCE(next_start, seen_until) - e.end_date AS length, next_start IS NOT NULL AS injured
+  FROM ends e JOIN spells s ON s.player_id = e.player_id
+    AND COALESCE(s.end_date, (s.from_date + trunc(s.days_missed)::INT)::DATE) = e.end_date AND s.from_date <= e.end_date
+  WHERE COALESCE(next_start, seen_until) > e.end_date),
+steps AS (SELECT a.injury_group, a.length, COUNT(*) FILTER (a.injured) AS hurt,
+    (SELECT COUNT(*) FROM stretches b WHERE b.injury_group = a.injury_group AND b.length >= a.length) AS at_risk
+  FROM stretches a GROUP BY a.injury_group, a.length)
+SELECT g.injury_group, day::INT AS day, g.n AS stretches,
+  (SELECT COALESCE(SUM(hurt), 0) FROM steps t WHERE t.injury_group = g.injury_group AND t.length <= day)::BIGINT AS injured,
+  (SELECT COALESCE(product(1 - hurt / at_risk), 1) FROM steps t WHERE t.injury_group = g.injury_group AND t.length <= day) AS healthy_share
+FROM (SELECT injury_group, COUNT(*) AS n FROM stretches GROUP BY injury_group) g, unnest([{", ".join(map(str, HEALTHY_DAYS))}]) d(day)"""
 )
 
 # Reference SQL (DuckDB) for season_recurrences: every spell compared with all others of its player and group.

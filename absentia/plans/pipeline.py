@@ -31,10 +31,11 @@ class FeaturePipeline:
         root: str,
         group_cap: float = panel.MAX_GROUP_DAYS,
         season_cap: float = MAX_SEASON_DAYS,
+        tables: RawTables | None = None,
     ):
         self.spark = spark
         self.root = root
-        self.tables = RawTables(spark, root)
+        self.tables = tables or RawTables(spark, root)
         self.group_cap = group_cap
         self.season_cap = season_cap
 

@@ -4,6 +4,7 @@
 * ``history_feature_gain`` - what a player's earlier seasons add to the forecast.
 * ``prediction_calibration`` - predicted against actual absence by tenths of risk.
 * ``network_input_importance`` - what each request field does to the forecast.
+* ``forecast_safety_margins`` - days to add to a forecast so that nine players in ten stay within it.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from ..session import ensure_checkpoint_dir, new_output_dir
 from ..sources.sinks import write_parquet
 from ..sources.tables import RawTables
 from .pipeline import FeaturePipeline
-from .scoring import MODEL_VERSION, saved_network, scored_training
+from .scoring import MODEL_VERSION, saved_network, score_rows, scored_training
 
 FIRST_TESTED_SEASON = labels.TRAIN_LAST_SEASON + 1
 RANKED_DECIMALS = 6
@@ -133,3 +134,55 @@ def network_input_importance(spark: SparkSession, root: str, model_version: str
     if means[0] is None:
         return spark.createDataFrame([], "split string, feature string, mean_change double, held_mae double")
     return held_field_effects(rows, net, np.array(means), LABEL)
+
+
+def safety_margins(labelled: DataFrame, percent: int = 90) -> DataFrame:
+    """Days that cover ``percent`` hundredths of players, per position group, and how many they cover later.
+
+    ``labelled`` has the keys, split, position_group and ``excess``, the actual
+    days beyond the forecast. Of n validation rows, the margin is the k-th
+    smallest excess, with k = percent (n + 1) / 100 rounded up (null if k is
+    above n), which holds for a new player with that chance. Test rows show
+    whether it does.
+    """
+    ensure_checkpoint_dir(labelled.sparkSession)
+    rows = labelled.select(*KEYS, "split", "position_group", "excess").checkpoint()
+    validation = rows.filter(F.col("split") == "validation").drop("split")
+    sizes = validation.groupBy("position_group").agg(F.count(F.lit(1)).alias("validation_rows"))
+    placed = row_positions(validation, [F.col("excess").asc(), F.col("player_id").asc(), F.col("season_id").asc()], "position", ("position_group",))
+    # A row per position group from here on.
+    wanted = F.ceil(percent * (F.col("validation_rows") + 1) / 100)
+    edges = placed.join(F.broadcast(sizes), "position_group").filter(F.col("position") == wanted)
+    margins = sizes.join(edges.select("position_group", F.col("excess").alias("margin_days")), "position_group", "left").checkpoint()
+    tested = (
+        rows.filter(F.col("split") == "test")
+        .join(F.broadcast(margins), "position_group")
+        .groupBy("position_group")
+        .agg(F.count(F.lit(1)).alias("test_rows"), F.avg((F.col("excess") <= F.col("margin_days")).cast("double")).alias("covered_share"))
+    )
+    return margins.join(tested, "position_group", "left").select(
+        "position_group", "validation_rows", "margin_days", F.coalesce("test_rows", F.lit(0)).alias("test_rows"), "covered_share"
+    )
+
+
+def forecast_safety_margins(
+    spark: SparkSession, root: str, output: str | None = None, percent: int = 90, model_version: str = MODEL_VERSION
+) -> DataFrame:
+    """Margins per position group, tested on later seasons.
+
+    Every feature row is written to ``output`` with ``upper_days``, its forecast
+    plus its group's margin, one folder per season.
+    """
+    output = output or new_output_dir(spark, "upper_forecasts")
+    ensure_checkpoint_dir(spark)
+    net = saved_network(spark, root, model_version)
+    scored = score_rows(spark, FeaturePipeline(spark, root).features, net, [*KEYS, "position_group", "total_days_missed"])
+    forecast = F.greatest(F.col("predicted_days"), F.lit(0.0)).alias("forecast")
+    scored = scored.select(*KEYS, "position_group", "total_days_missed", forecast).checkpoint()
+    labelled = labels.label_and_split(scored).withColumn("excess", F.col(LABEL) - F.col("forecast"))
+    margins = safety_margins(labelled, percent).checkpoint()
+    upper = scored.join(F.broadcast(margins), "position_group", "left").select(
+        *KEYS, "position_group", (F.col("forecast") + F.col("margin_days")).alias("upper_days")
+    )
+    write_parquet(upper, output, partition_by=("season_id",), cluster_by=("player_id",))
+    return margins

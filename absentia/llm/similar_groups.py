@@ -105,24 +105,33 @@ def _cross_pairs(table: pa.Table, pruning: Pruning) -> Iterator[tuple[int, int]]
 
 
 def _flag(pruning: Pruning):
+    """Texts of a block that may be similar to one of another group, each with its partners' places as bits."""
+
     def run(table: pa.Table) -> pa.Table:
-        rows = np.unique(np.array(list(_cross_pairs(table, pruning)), np.int64).ravel())
-        return table.take(pa.array(rows))
+        pairs = np.array(list(_cross_pairs(table, pruning)), np.int64).reshape(-1, 2)
+        rows = np.unique(pairs)
+        partners = np.zeros((len(rows), len(rows)), bool)
+        partners[tuple(np.searchsorted(rows, pairs).T)] = True
+        kept = table.select(["cell", "doc_id", "root"]).take(pa.array(rows))
+        bits = [b.tobytes() for b in np.packbits(partners, axis=1)]
+        return kept.append_column("place", pa.array(np.arange(len(rows)), pa.int32())).append_column("partners", pa.array(bits, pa.binary()))
 
     return run
 
 
-def _join_groups(pruning: Pruning, width: int, percent: int):
+def _join_groups(width: int, percent: int):
     """Links between different groups of one block; as many as it takes to join them."""
 
     def run(table: pa.Table) -> pa.Table:
-        ids, group = table["doc_id"].to_pylist(), table["root"].to_numpy().copy()
+        ids, group, place = table["doc_id"].to_pylist(), table["root"].to_numpy().copy(), table["place"].to_numpy()
         sets = [s for c in table["text"].chunks for s in shingle_sets(c, width)]
         found = []
-        for i, j in _cross_pairs(table, pruning):
-            if group[i] != group[j] and _similar(sets[i], sets[j], percent):
-                found.append((ids[i], ids[j]))
-                group[group == group[j]] = group[i]
+        for i, bits in enumerate(table["partners"].to_pylist()):
+            partner = np.unpackbits(np.frombuffer(bits, np.uint8))[place]
+            for j in np.flatnonzero(partner):
+                if group[i] != group[j] and _similar(sets[i], sets[j], percent):
+                    found.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
         return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
 
     return run
@@ -236,11 +245,11 @@ def similar_groups(texts: DataFrame, heads: DataFrame, shared: DataFrame, prunin
         hidden = blocks.applyInArrow(_candidates(pruning), "a bigint, b bigint").distinct()
         return _merge_groups(groups, verified(hidden))
     # Many pairs are left, of few texts: these travel once for each block, not for each pair.
+    flagged = blocks.applyInArrow(_flag(pruning), "cell bigint, doc_id bigint, root bigint, place int, partners binary").checkpoint()
     more = (
-        blocks.applyInArrow(_flag(pruning), "cell bigint, doc_id bigint, root bigint, n bigint, sketch binary")
-        .join(texts, "doc_id")
+        flagged.join(id_filter(flagged.select("doc_id"))(texts, "doc_id"), "doc_id")
         .groupBy("cell")
-        .applyInArrow(_join_groups(pruning, width, percent), "a bigint, b bigint")
+        .applyInArrow(_join_groups(width, percent), "a bigint, b bigint")
         .checkpoint()
     )
     return _merge_groups(groups, more)

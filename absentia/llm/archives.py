@@ -4,7 +4,8 @@ An ARC file starts with a block that names its version; the version decides
 how many fields the header line of each record has. A record's declared length
 says where it ends. The converter gives each record the identifiers, timestamp,
 type and digest that WARC asks for, and stores repeated payloads once: other
-captures of the same payload become revisit records.
+captures of the same payload become revisit records. HTTP responses keep their
+header; anything else, such as a DNS answer, is a resource of its own type.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ REVISIT_BYTES = 1000  # smaller payloads are always stored
 _END = b"\r\n\r\n"
 _RECORD = pa.schema(
     [("archive_id", pa.int64()), ("offset", pa.int64()), ("url", pa.string()), ("ip", pa.string()), ("date", pa.string()),
-     ("head", pa.binary()), ("payload", pa.binary()), ("digest", pa.string()), ("truncated", pa.bool_())]
+     ("type", pa.string()), ("http", pa.bool_()), ("head", pa.binary()), ("payload", pa.binary()), ("digest", pa.string()), ("truncated", pa.bool_())]
 )
 
 
@@ -60,16 +61,22 @@ def arc_records(content: bytes) -> Iterator[tuple]:
         at = line + 1 + length
 
 
+def _split_http(block: bytes) -> tuple[bytes, bytes]:
+    """Header and payload; a block without a complete HTTP header is all payload."""
+    end = block.find(_END) if block.startswith(b"HTTP/") else -1
+    return (block[: end + 4], block[end + 4 :]) if end >= 0 else (b"", block)
+
+
 def _convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
         for archive, content in zip(batch["archive_id"], batch["content"]):
-            for offset, record, body, truncated in arc_records(content.as_py() or b""):
-                head, end = b"", body.find(_END) if body.startswith(b"HTTP/") else -1
-                if end >= 0:
-                    head, body = body[: end + 4], body[end + 4 :]
+            content = content.as_py()
+            for offset, record, block, truncated in arc_records(content) if content else ():
+                head, body = _split_http(block)
                 digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
-                rows.append((archive.as_py(), offset, record["url"], record["ip"], record["date"], head, body, digest, truncated))
+                origin = (archive.as_py(), offset, record["url"], record["ip"], record["date"], record["type"])
+                rows.append((*origin, block.startswith(b"HTTP/"), head, body, digest, truncated))
                 size += len(body)
                 if size > 4 << 20:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), _RECORD)], schema=_RECORD)
@@ -82,17 +89,19 @@ def convert_arc(archives: DataFrame, folder: str) -> None:
     """Write ARC archives as gzip-compressed WARC files to ``folder`` (a new one, on any store that Spark reaches).
 
     ``archives`` has archive_id (long) and content (binary, uncompressed), one
-    row per ARC file. Every document record becomes one WARC record. Its id
-    names the archive and the place in it. Of records with equal payloads of at
+    row per ARC file; null or empty content has no records. Every document
+    record becomes one WARC record. Its id names the archive and the place in
+    it. Records of an archive without an id are named by their digest instead,
+    and always stored. Other columns are ignored. Of other records with equal payloads of at
     least ``REVISIT_BYTES`` bytes, the one with the largest archive id (then
-    place) is a response; the others are revisits of it. A record that ends
+    place) is stored; the others are revisits of it. A record that ends
     before its declared length is kept and marked as truncated. Anything but an
     ARC file of version 1 or 2 is an error.
     """
     ship_package(archives.sparkSession)
-    kinds = "archive_id bigint, offset bigint, url string, ip string, date string, head binary, payload binary, digest string, truncated boolean"
+    kinds = "archive_id bigint, offset bigint, url string, ip string, date string, type string, http boolean, head binary, payload binary, digest string, truncated boolean"
     records = archives.select("archive_id", "content").mapInArrow(_convert, kinds)
-    large = records.filter(F.length("payload") >= REVISIT_BYTES).select("archive_id", "offset", "digest")
+    large = records.filter((F.length("payload") >= REVISIT_BYTES) & F.col("archive_id").isNotNull()).select("archive_id", "offset", "digest")
     # Windows would bring all captures of one payload together; an aggregate and a join do not.
     stored = large.groupBy("digest").agg(F.max(F.struct("archive_id", "offset")).alias("stored"), F.count("*").alias("n"))
     again = (
@@ -101,6 +110,9 @@ def convert_arc(archives: DataFrame, folder: str) -> None:
         .select("archive_id", "offset", "stored")
     )
     name = lambda a, o: F.concat(F.lit("<urn:arc:"), a, F.lit(":"), o, F.lit(">"))
+    own_name = F.coalesce(
+        name(F.col("archive_id"), F.col("offset")), F.concat(F.lit("<urn:sha1:"), "digest", F.lit(":"), "offset", F.lit(">"))
+    )
     line = lambda key, value: F.concat(F.lit(f"{key}: "), value, F.lit("\r\n"))
     d = F.col("date")
     part = lambda a, n: F.substring(d, a, n)
@@ -109,8 +121,8 @@ def convert_arc(archives: DataFrame, folder: str) -> None:
     block = F.when(revisit, F.col("head")).otherwise(F.concat("head", "payload"))
     header = F.concat(
         F.lit("WARC/1.1\r\n"),
-        line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", name(F.col("archive_id"), F.col("offset"))),
+        line("WARC-Type", F.when(revisit, "revisit").when(F.col("http"), "response").otherwise("resource")),
+        line("WARC-Record-ID", own_name),
         line("WARC-Date", when),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")),
         line("WARC-IP-Address", F.col("ip")),
@@ -124,7 +136,7 @@ def convert_arc(archives: DataFrame, folder: str) -> None:
                 line("ARC-Payload-Length", F.length("payload").cast("string")),
             ),
         ).otherwise(""),
-        line("Content-Type", F.lit("application/http; msgtype=response")),
+        line("Content-Type", F.when(F.col("http"), "application/http; msgtype=response").otherwise(F.col("type"))),
         line("Content-Length", F.length(block).cast("string")),
         F.lit("\r\n"),
     )
@@ -150,8 +162,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         key, _, value = line.decode("utf-8", "replace").partition(":")
                         head[key.lower()] = value.strip()
                     body = file.read(int(head["content-length"]))
-                    if body.startswith(b"HTTP/"):
-                        body = body[body.find(_END) + 4 :]
+                    if head.get("content-type", "").startswith("application/http"):
+                        body = _split_http(body)[1]
                     told = base64.b32decode(head["warc-payload-digest"].removeprefix("sha1:")).hex()
                     stored = head["warc-type"] != "revisit"
                     size = len(body) if stored else int(head["arc-payload-length"])
@@ -175,3 +187,15 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         "record_id string, record_type string, refers_to string, url string, date string, "
         "payload_bytes bigint, payload_digest string, intact boolean",
     )
+
+
+def convert_archives(archives: DataFrame, folder: str) -> DataFrame:
+    """Convert ARC archives with ``convert_arc`` and list the written records, read back from ``folder``.
+
+    Returns what ``read_warc`` does, with the ids of the archives in place of the
+    records' names: archive_id, and refers_to for revisits.
+    """
+    convert_arc(archives, folder)
+    archive = lambda name: F.regexp_extract(name, r"^<urn:arc:(-?\d+):", 1).try_cast("bigint")
+    records = read_warc(archives.sparkSession, folder)
+    return records.withColumn("refers_to", archive("refers_to")).select(archive("record_id").alias("archive_id"), *records.columns[1:])

@@ -56,20 +56,29 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, list[int]]:
-    """Learn a profile for each language from at most ``SAMPLE`` of its documents.
-
-    The sample is the documents with the smallest hashes of their ids. Rows
-    without a language or a text are left out. Only the profiles, ``PROFILE``
+def learn_profiles(
+    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE
+) -> dict[str, list[int]]:
+    """Learn a profile for each language from at most ``sample`` of its documents.
+
+    The sample is the documents with the smallest hashes of their ids. Only ids
+    below a bound, set by the language's number of documents, are ranked, so a
+    language that fills the corpus ranks no more of them than a rare one. Rows
+    without an id, a language or a text are left out. Only the profiles, ``PROFILE``
     numbers for each language, reach the driver.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    rows = rows.filter("lang is not null and text is not null")
+    rows = rows.filter("id is not null and lang is not null and text is not null")
+    # About four times the sample passes: too few of them is out of the question.
+    share = F.least(F.lit(1.0), 4 * sample / F.count("*")).alias("share")
+    shares = rows.groupBy("lang").agg(share)
+    place = F.xxhash64("id") / F.lit(2.0**64) + 0.5
+    ranked = rows.select("id", "lang").join(F.broadcast(shares), "lang").filter(place <= F.col("share"))
     first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = rows.select("id", "lang").withColumn("k", F.row_number().over(first)).filter(F.col("k") <= SAMPLE)
-    sample = rows.join(F.broadcast(chosen.select("id", "lang").distinct()), ["id", "lang"]).select("lang", "text")
-    totals = sample.mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    chosen = ranked.withColumn("k", F.row_number().over(first)).filter(F.col("k") <= sample)
+    texts = rows.join(F.broadcast(chosen.select("id", "lang").distinct()), ["id", "lang"]).select("lang", "text")
+    totals = texts.mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = totals.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= PROFILE)
     profiles: dict[str, list[int]] = {}

@@ -4,7 +4,7 @@ import hashlib
 
 import pytest
 
-from absentia.llm.archives import arc_records, convert_arc, read_warc
+from absentia.llm.archives import arc_records, convert_arc, convert_archives, read_warc
 from absentia.session import new_output_dir
 
 V1 = b"URL IP-address Archive-date Content-type Archive-length\n"
@@ -24,6 +24,12 @@ def archive(version, bodies, cut=0):
     return out[: len(out) - cut]
 
 
+def one_record(url, kind, body, declared=None):
+    block = b"1 0 invented\n" + V1
+    start = b"filedesc://made-up.arc 0.0.0.0 20010203040506 text/plain %d\n" % len(block) + block
+    return start + b"\n%s 192.0.2.7 20010203040506 %s %d\n" % (url, kind, declared or len(body)) + body
+
+
 def convert(spark, archives):
     folder = new_output_dir(spark, "warc")
     convert_arc(spark.createDataFrame(archives, "archive_id bigint, content binary"), folder)
@@ -40,7 +46,7 @@ def test_both_versions_and_repeated_payloads(spark):
     assert len(found) == 6 and all(r.intact and r.date == "2001-02-03T04:05:06Z" for r in found.values())
     sizes = sorted((r.payload_bytes, r.record_type) for r in found.values())
     assert sizes == sorted([
-        (len(large), "revisit"), (len(large), "response"), (4, "response"), (4, "response"), (0, "response"), (len(line_ends), "response"),
+        (len(large), "revisit"), (len(large), "response"), (4, "response"), (4, "response"), (0, "response"), (len(line_ends), "resource"),
     ])
     again = next(r for r in found.values() if r.record_type == "revisit")
     assert again.record_id.startswith("<urn:arc:1:") and again.refers_to.startswith("<urn:arc:2:")
@@ -53,6 +59,28 @@ def test_short_last_record_is_kept():
     assert [(body, truncated) for _, _, body, truncated in records] == [(b"whole", False), (b"cut s", True)]
 
 
+def test_records_that_are_not_http_are_resources(spark):
+    answer = b"20010203040506\nsite.example. 300 IN A 192.0.2.7"
+    [r] = convert(spark, [(1, one_record(b"dns:site.example", b"text/dns", answer))]).values()
+    assert (r.record_type, r.url, r.payload_bytes, r.intact) == ("resource", "dns:site.example", len(answer), True)
+
+
+def test_header_cut_short_is_kept_whole(spark):
+    cut = b"HTTP/1.0 200 OK\r\nContent-Ty"
+    [r] = convert(spark, [(1, one_record(b"http://site.example/", b"text/html", cut, declared=900))]).values()
+    assert (r.record_type, r.payload_bytes, r.intact) == ("response", len(cut), True)
+
+
+def test_missing_content_and_missing_ids(spark):
+    page = one_record(b"http://site.example/", b"text/html", HTTP + b"x" * 2000)
+    rows = [(1, None), (2, b""), (None, page), (3, page), (4, page)]
+    archives = spark.createDataFrame(rows, "archive_id bigint, content binary")
+    found = convert_archives(archives, new_output_dir(spark, "warc")).collect()
+    kinds = sorted(((r.archive_id, r.record_type, r.refers_to) for r in found), key=str)
+    assert kinds == [(3, "revisit", 4), (4, "response", None), (None, "response", None)]
+    assert {(r.payload_bytes, r.intact) for r in found} == {(2000, True)}
+
+
 def test_other_files_are_errors():
     for content in (b"", b"plain text\nmore", archive(1, []).replace(b"\n1 0", b"\n7 0")):
         with pytest.raises(ValueError):

@@ -42,6 +42,8 @@ def test_equals_exact_counts(spark):
     assert got.columns == ["doc_id", "text", "source", "n_removed", "n_lines"]
     found = sorted(((r.doc_id, r.text, r.n_lines, r.n_removed) for r in got.collect()), key=str)
     assert found == brute_force(rows, 8)
+    shuffled = remove_common_lines(spark.createDataFrame(rows, SCHEMA), min_sites=8, broadcast_lines=0)
+    assert sorted(((r.doc_id, r.text, r.n_lines, r.n_removed) for r in shuffled.collect()), key=str) == found
 
 
 def test_repeats_on_one_site_stay(spark):

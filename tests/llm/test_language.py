@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from absentia.llm.language import identify_language, learn_profiles, with_known_language
+from absentia.llm.language import PROFILE, identify_language, learn_profiles, ranked_grams, with_known_language
 
 SCHEMA = "doc_id bigint, text string, lang string, score string"
 
@@ -17,6 +17,26 @@ def test_held_out_accuracy(spark, small_root):
     assert n > 20 and right > 0.9
 
 
+def test_distance_to_each_profile_is_added_up_place_by_place(spark):
+    labelled = spark.createDataFrame([(1, "abab abab cab", "one", ""), (2, "bcb bcb dcb acd", "two", "")], SCHEMA)
+    profiles = learn_profiles(labelled)
+    texts = ["abc abc dab", "bcd cab", "dd dd", "a"]
+    got = {r.doc_id: r for r in identify_language(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), profiles).collect()}
+    for i, text in enumerate(texts):
+        apart = {}
+        for lang, profile in profiles.items():
+            places = [abs(k - profile.index(g)) if g in profile else PROFILE for k, g in enumerate(ranked_grams(text)[0].tolist())]
+            apart[lang] = sum(places)
+        best = min(sorted(apart), key=apart.get)
+        assert got[i].lang_pred == best
+        assert abs(got[i].score - (1 - min(apart.values()) / max(apart.values()))) < 1e-12
+
+
+def test_sample_of_a_large_language(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "'the house and the river' as text", "if(id < 5, 'rare', 'large') as lang")
+    assert set(learn_profiles(docs, sample=20)) == {"rare", "large"}
+
+
 def test_odd_rows(spark):
     rows = [(i, text, lang, "x") for i, (text, lang) in enumerate([
         ("the house and the river that flows there", "en"), ("das Haus und der Fluss der dort ist", "de"),

@@ -101,3 +101,20 @@ def average_ranks(
         (F.col("_offset") + F.col("_before") + (F.col("_c") + 1) / 2.0).cast("double").alias(out),
     )
     return df.join(F.broadcast(ranks) if tagged.count() <= FEW_VALUES else ranks, [*by, value], "left")
+
+
+def running_totals(
+    df: DataFrame, by: list[str], value: str, amount: str, out: str, partitions: int | None = None
+) -> DataFrame:
+    """Adds the sum of ``amount`` over the rows of the same ``by`` group up to and including this ``value``.
+
+    ``by`` and ``value`` identify a row and are never null. A group may spread
+    over many tasks: sums are taken within each and shifted by those before it.
+    """
+    n = _partition_count(df, partitions)
+    tagged = _checkpoint(df.repartitionByRange(n, *by, value).withColumn("_pid", F.spark_partition_id()))
+    up_to_here = Window.partitionBy("_pid", *by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumn(out, F.sum(amount).over(up_to_here))
+    offsets = _offsets(tagged.groupBy("_pid", *by).agg(F.sum(amount).alias("_n")), "_n", tuple(by))
+    shifted = local.join(F.broadcast(offsets), ["_pid", *by])
+    return shifted.withColumn(out, F.col(out) + F.col("_offset")).select(*df.columns, out)

@@ -116,3 +116,10 @@ def test_early_stopping_keeps_the_trees_of_a_shorter_fit(spark):
     refit = estimator.copy({estimator.maxIter: rounds}).fit(df)
     predictions = lambda m: sorted(r.prediction for r in m.transform(df).collect())
     assert predictions(model) == predictions(refit)
+
+
+def test_boosting_reads_a_small_table_in_few_tasks(spark):
+    df = spark.range(30_000).repartition(60)
+    rows = models.boosting_rows(df)
+    assert rows.rdd.getNumPartitions() == 3 and rows.count() == 30_000
+    assert models.boosting_rows(df.filter("id < 0")).rdd.getNumPartitions() == 1

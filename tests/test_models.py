@@ -52,6 +52,17 @@ def test_gradient_matches_finite_differences():
         assert math.isclose((up - down) / 2e-6, grad[i], rel_tol=1e-3, abs_tol=1e-6)
 
 
+def test_gradient_keeps_single_precision():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(50, 6))
+    t = (rng.random(50) > 0.5).astype(float)
+    exact_loss, exact = nn.loss_and_gradient(_small_net(), x, t, 2 * t, 1.0)
+    single = _small_net().with_flat(_small_net().flat().astype(np.float32))
+    loss, grad = nn.loss_and_gradient(single, *(a.astype(np.float32) for a in (x, t, 2 * t)), 1.0)
+    assert grad.dtype == np.float32 and np.allclose(grad, exact, atol=1e-5) and math.isclose(loss, exact_loss, rel_tol=1e-5)
+    assert nn.loss_and_gradient(single, *(a.astype(np.float32) for a in (x, t, 2 * t)), 1.0, rng)[1].dtype == np.float32
+
+
 def test_training_lowers_loss_and_round_trips(spark, tmp_path):
     rng = np.random.default_rng(5)
     n = 2000

@@ -60,6 +60,15 @@ def test_corpus_without_any_label_keeps_its_texts(spark):
     assert sorted((r.doc_id, r.text, r.lang, r.score) for r in kept) == [(i, texts[i], None, "x") for i in (0, 4, 5)]
 
 
+def test_languages_of_a_source_share_its_words(spark):
+    docs = spark.range(300).selectExpr(
+        "id as doc_id", "concat('one two three four five six seven eight nine n', id) as text", "if(id < 60, 'de', 'en') as lang", "'web' as source"
+    )
+    taken = {r["lang"]: r["count"] for r in corpus_pipeline.mix_sources(spark, docs, "").groupBy("lang").count().collect()}
+    # German weighs 1 and English 2, so German texts are repeated and English ones thinned out.
+    assert 85 <= taken["de"] <= 115 and 185 <= taken["en"] <= 215
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert learn_profiles(empty) == {}

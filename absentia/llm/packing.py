@@ -13,7 +13,7 @@ import math
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from zlib import crc32
 
 import numpy as np
@@ -22,10 +22,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir, ship_package
+from ..session import arrow_batches, ensure_checkpoint_dir, ship_package
 from .words import hash_words, text_slices
 
-CACHED_WORDS = 1_500_000  # about 60 MB
+CACHED_WORDS = 1_000_000  # about 40 MB
+WORDS_AT_ONCE = 2048  # the tokenizer keeps about 1 KB for each word of a call
+TEXT_AT_ONCE = 2 << 20  # bytes of text; the arrays made for its words take about 20 times as much
+BATCH_BYTES = 4 << 20  # of documents sent to a task's Python worker at a time
 FAN_IN = 16  # tasks whose rests one task packs in the next round
 
 _COLUMNS = (
@@ -54,15 +57,19 @@ class WordTokenizer:
         self._first = self._sizes = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+    def _learn(self, hashes: np.ndarray, words: Iterator[str]) -> None:
+        parts, sizes = [self._ids], []
+        while some := list(islice(words, WORDS_AT_ONCE)):
+            found = [x.ids for x in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            sizes += map(len, found)
+            parts.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        sizes = np.array(sizes, np.int64)
         first = len(self._ids) + np.cumsum(sizes) - sizes
         place = np.searchsorted(self._words, hashes)
         self._words = np.insert(self._words, place, hashes)
         self._first = np.insert(self._first, place, first)
         self._sizes = np.insert(self._sizes, place, sizes)
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        self._ids = np.concatenate(parts)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text (none for null)."""
@@ -71,7 +78,7 @@ class WordTokenizer:
         if len(self._words) > CACHED_WORDS:
             self._forget()
         new = np.flatnonzero(~np.isin(kinds, self._words, assume_unique=True))
-        self._learn(kinds[new], [data[starts[i] : ends[i]].tobytes().decode() for i in example[new]])
+        self._learn(kinds[new], (data[starts[i] : ends[i]].tobytes().decode() for i in example[new]))
         at = np.searchsorted(self._words, kinds)
         size = self._sizes[at][kind]
         ends_at = np.cumsum(size)
@@ -192,7 +199,7 @@ def pack_documents(
         end = np.array([end_id], np.uint32)
         for batch in batches:
             id_type = batch["doc_id"].type
-            for part in text_slices(batch["text"], 4 << 20):
+            for part in text_slices(batch["text"], TEXT_AT_ONCE):
                 for doc, ids in zip(batch["doc_id"][part].to_pylist(), tokenizer.encode(batch["text"][part])):
                     own.add(doc, 0, np.concatenate([ids, end]), len(ids) + 1)
                 yield own.take(id_type)
@@ -211,7 +218,8 @@ def pack_documents(
 
         return run
 
-    packed = rows.mapInArrow(first, schema).checkpoint()
+    with arrow_batches(spark, BATCH_BYTES):
+        packed = rows.mapInArrow(first, schema).checkpoint()
     tasks, round_, done = packed.rdd.getNumPartitions(), 0, []
     while True:
         done.append(packed.filter("sequence_id is not null"))

@@ -6,9 +6,10 @@ from collections import defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from absentia.llm.packing import pack_documents
+from absentia.llm.packing import WordTokenizer, pack_documents
 
 SCHEMA = "doc_id bigint, text string, sequence_id string"
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -58,3 +59,20 @@ def test_repeated_rows_are_packed_each(spark):
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), PATH, end_id=1).collect() == []
+
+
+def test_words_are_tokenised_in_small_lots():
+    with open(PATH, encoding="utf-8") as file:
+        tokenizer = WordTokenizer(file.read())
+    inner, lots = tokenizer._tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            lots.append(len(words))
+            return inner.encode_batch_fast(words, **options)
+
+    tokenizer._tokenizer = Counting()
+    text = " ".join(f"w{i}" for i in range(5000))
+    (ids,) = tokenizer.encode(pa.array([text]))
+    assert ids.tolist() == inner.encode(text, add_special_tokens=False).ids
+    assert sum(lots) == 5000 and max(lots) <= 2048

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from absentia.operators.columns import COUNTERS
 from absentia.operators.panel import player_season_panel
 from absentia.plans.features import build_feature_table, build_training_table
+from absentia.plans.pipeline import FeaturePipeline
 
 PROFILES = [
     (1, "1995-03-01", "Attack - Left Winger", 180.0),
@@ -96,3 +97,15 @@ def test_a_repeated_profile_stops_the_job_and_is_named(spark):
     assert [(r.player_id, r.position_group) for r in rows] == [(7, "Attack")]
     with pytest.raises(Exception, match="player_id 8 more than once"):
         player_season_panel(seasons, spark.createDataFrame([*profiles, (8, None, "Attack", None)], schema)).collect()
+
+
+def test_panel_is_not_moved_again_to_join_the_injury_days(spark, small_root):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = FeaturePipeline(spark, small_root).features._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    above_panel = plan[: plan.index("InMemoryTableScan")]
+    assert "SortMergeJoin" in above_panel and "Exchange" not in above_panel

@@ -109,7 +109,9 @@ def write_feature_table(features: DataFrame, path: str) -> None:
 def build_feature_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Build the feature table from the raw tables, write it by season and return the written rows."""
     output = output or new_output_dir(spark, "feature_table")
-    write_feature_table(FeaturePipeline(spark, root).features, output)
+    pipeline = FeaturePipeline(spark, root)
+    write_feature_table(pipeline.features, output)
+    pipeline.release()
     return read_back(spark, output, FEATURE_COLUMNS)
 
 

@@ -61,6 +61,10 @@ class FeaturePipeline:
         joined = sums.withColumn("has_profile", F.coalesce(F.col("has_profile"), F.lit(False)))
         return joined.persist(StorageLevel.MEMORY_AND_DISK)
 
+    def release(self) -> None:
+        """Free the persisted panel once the outputs are written; what still reads it computes it anew."""
+        self.flagged_panel.unpersist()
+
     @cached_property
     def panel(self) -> DataFrame:
         return self.flagged_panel.drop("has_profile")

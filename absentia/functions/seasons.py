@@ -44,6 +44,13 @@ def _two_digit_year(value: Column) -> Column:
 # letters, '-') does not match and gives null.
 _SHAPE = r"(?U)\A([0-9]{2}|[0-9]{4})(?:" + _SPACE + r"*/" + _SPACE + r"*([0-9]{2}|[0-9]{4}))?\z"
 
+# Labels of ASCII digits without white space, as most are written, whose left half alone gives the year.
+_PLAIN = r"\A(?:[0-9]{2}(?:/[0-9]{2})?|[0-9]{4}(?:/(?:[0-9]{2}|[0-9]{4}))?)\z"
+
+
+def _halves(text: Column) -> Column:
+    return F.struct(F.regexp_extract(text, _SHAPE, 1).alias("l"), F.regexp_extract(text, _SHAPE, 2).alias("r"))
+
 
 def _year_from_halves(halves: Column) -> Column:
     left, right = halves["l"], halves["r"]
@@ -66,13 +73,12 @@ def season_start_year(col: Column) -> Column:
     * ``YYYY``: itself.
     * Anything else, empty or null: null. Halves need not be consecutive.
 
-    The two halves are bound once as a lambda variable, so the year logic
-    refers to them freely without repeating the regular expressions; this
-    keeps generated code small when the expression is used in filters too.
+    The text and its two halves are bound once as lambda variables, so the year
+    logic refers to them freely without repeating the regular expressions; this
+    keeps generated code small when the expression is used in filters too. A
+    plain label needs a single short regular expression and no lambda.
     """
-    text = ascii_digits(strip_space(col))
-    halves = F.struct(
-        F.regexp_extract(text, _SHAPE, 1).alias("l"),
-        F.regexp_extract(text, _SHAPE, 2).alias("r"),
-    )
-    return F.element_at(F.transform(F.array(halves), _year_from_halves), 1).cast("int")
+    left = F.substring_index(col, "/", 1)
+    plain = F.when(F.length(left) == 4, left.cast("int")).otherwise(_two_digit_year(left.cast("int")))
+    halves = F.transform(F.array(ascii_digits(strip_space(col))), _halves)
+    return F.when(col.rlike(_PLAIN), plain).otherwise(F.element_at(F.transform(halves, _year_from_halves), 1)).cast("int")

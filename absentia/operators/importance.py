@@ -13,6 +13,31 @@ from ..session import ship_package
 from . import network as nn
 
 SUMS = "split string, feature string, rows bigint, change double, error double"
+# Rows scored at a time: their layers stay in a core's cache.
+BLOCK = 512
+
+
+def held_field_sums(
+    net: nn.Network, fields: dict[str, list[int]], means: np.ndarray, x: np.ndarray, actual: np.ndarray, group: np.ndarray, groups: int
+) -> np.ndarray:
+    """Per field and group of rows: rows, summed change of the forecast and summed error if the field is held at its mean."""
+    inputs = np.ascontiguousarray(net.weights["trunk1"].T)
+    totals = np.zeros((len(fields), groups, 3))
+    for start in range(0, len(x), BLOCK):
+        rows = slice(start, start + BLOCK)
+        sums, gaps, own = nn.first_layer(net, x[rows]), means - x[rows], group[rows]
+        given = nn.days(*nn.from_first_layer(net, sums.copy()))
+        held = np.empty_like(sums)  # reused by every field
+        for total, (first, *others) in zip(totals, fields.values()):
+            np.multiply(gaps[:, first, None], inputs[first], out=held)
+            for i in others:
+                held += gaps[:, i, None] * inputs[i]
+            held += sums
+            days = nn.days(*nn.from_first_layer(net, held))
+            error = np.abs(actual[rows] - np.maximum(days, 0.0))
+            for k, values in enumerate((None, np.abs(days - given), error)):
+                total[:, k] += np.bincount(own, values, groups)
+    return totals
 
 
 def held_field_effects(rows: DataFrame, net: nn.Network, means: np.ndarray, label: str) -> DataFrame:
@@ -39,17 +64,11 @@ def held_field_effects(rows: DataFrame, net: nn.Network, means: np.ndarray, labe
         for batch in batches:
             if not batch.num_rows:
                 continue
-            model = shared.value
             x = batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            actual, splits = batch["actual"].to_numpy(), np.array(batch["split"].to_pylist())
-            sums = nn.first_layer(model, x)
-            given = nn.days(*nn.from_first_layer(model, sums))
-            for field, ids in fields.items():
-                held = nn.days(*nn.from_first_layer(model, sums + (means[ids] - x[:, ids]) @ model.weights["trunk1"][:, ids].T))
-                change, error = np.abs(held - given), np.abs(actual - np.maximum(held, 0.0))
-                for split in np.unique(splits):
-                    own = splits == split
-                    part = np.array([own.sum(), change[own].sum(), error[own].sum()])
+            splits, group = np.unique(batch["split"].to_pylist(), return_inverse=True)
+            sums = held_field_sums(shared.value, fields, means, x, batch["actual"].to_numpy(), group, len(splits))
+            for field, parts in zip(fields, sums):
+                for split, part in zip(splits, parts):
                     totals[split, field] = totals.get((split, field), 0.0) + part
         if totals:
             splits, names = zip(*totals)

@@ -145,7 +145,8 @@ def load_network(
 
 # -- NumPy maths (runs inside tasks) --------------------------------------------
 def _relu(x):
-    return np.maximum(x, 0.0)
+    """The activation, in place. NumPy compares with a row of zeros several times faster than with the number 0."""
+    return np.maximum(x, np.zeros(x.shape[1]), out=x)
 
 
 def _sigmoid(z):
@@ -158,8 +159,10 @@ def first_layer(net: Network, x: np.ndarray) -> np.ndarray:
 
 
 def from_first_layer(net: Network, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """prob and log_days from the first layer's sums (no dropout)."""
-    h2 = _relu(_relu(sums) @ net.weights["trunk2"].T + net.biases["trunk2"])
+    """prob and log_days from the first layer's sums (no dropout), which are overwritten."""
+    h2 = _relu(sums) @ net.weights["trunk2"].T
+    h2 += net.biases["trunk2"]
+    _relu(h2)
     z = h2 @ net.weights["prob_head"].T[:, 0] + net.biases["prob_head"][0]
     log_days = h2 @ net.weights["days_head"].T[:, 0] + net.biases["days_head"][0]
     return _sigmoid(z), log_days

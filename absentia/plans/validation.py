@@ -24,7 +24,7 @@ from ..operators.metrics import metric_table
 from ..operators.ranking import row_positions
 from ..operators.ridge import grouped_moments, linear
 from ..operators.vectorize import feature_vector, load_feature_order
-from ..session import ensure_checkpoint_dir, new_output_dir
+from ..session import all_partitions, ensure_checkpoint_dir, new_output_dir
 from ..sources.sinks import write_parquet
 from ..sources.tables import RawTables
 from .pipeline import FeaturePipeline
@@ -128,7 +128,9 @@ def network_input_importance(spark: SparkSession, root: str, model_version: str
     ensure_checkpoint_dir(spark)
     net = saved_network(spark, root, model_version)
     vector = feature_vector(net.feature_order).alias("features")
-    rows = FeaturePipeline(spark, root).training.select("split", LABEL, vector).checkpoint()
+    training = FeaturePipeline(spark, root).training
+    with all_partitions(spark):
+        rows = training.select("split", LABEL, vector).checkpoint()
     slots = [F.avg(F.get("features", F.lit(i))) for i in range(len(net.feature_order))]
     means = rows.filter(F.col("split") == "train").agg(F.array(*slots).alias("means")).first()["means"]
     if means[0] is None:

@@ -56,6 +56,18 @@ def arrow_batches(spark: SparkSession, most_bytes: int) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def all_partitions(spark: SparkSession) -> Iterator[None]:
+    """Results made inside keep every shuffle partition, so that slow work on their rows spreads evenly over the cores."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
 
+from absentia.operators import network as nn
+from absentia.operators.importance import held_field_sums
 from absentia.plans import modeling, scoring, validation
 from absentia.plans.features import BUILD_FEATURE_TABLE_SQL
 
@@ -101,6 +104,28 @@ def test_input_importance_equals_scoring_every_field_anew(spark, root, labelled)
             assert (r["mean_change"], r["held_mae"]) == pytest.approx((change[own].mean(), error[own].mean()), rel=1e-8, abs=1e-10)
 
 
+def test_held_fields_over_many_rows_take_little_memory():
+    rng = np.random.default_rng(3)
+    net, fields = nn.Network.initial(5, seed=1), {"one": [2], "several": [0, 1, 4], "last": [3]}
+    x, actual, group = rng.normal(size=(20_011, 5)), rng.uniform(0, 3, 20_011), rng.integers(0, 2, 20_011)
+    means = x.mean(0)
+    tracemalloc.start()
+    got = held_field_sums(net, fields, means, x, actual, group, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # One layer of all rows would take 41 MB.
+    assert peak < 10e6
+    given = nn.days(*nn.forward(net, x))
+    for sums, ids in zip(got, fields.values()):
+        held = x.copy()
+        held[:, ids] = means[ids]
+        days = nn.days(*nn.forward(net, held))
+        for g in range(3):
+            own = group == g
+            want = own.sum(), np.abs(days - given)[own].sum(), np.abs(actual - days.clip(min=0))[own].sum()
+            assert sums[g] == pytest.approx(want, rel=1e-10)
+
+
 def test_backtest_equals_a_fresh_fit_each_season(spark, root, labelled):
     rows, x, _ = labelled
     got = {r["season_id"]: r for r in validation.season_backtest(spark, root).collect()}
